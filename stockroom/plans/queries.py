@@ -9,9 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockroom.functions.columns import mask_email, mask_name
 from stockroom.operators import dimensions as D
+from stockroom.operators import quality as QA
 from stockroom.operators import reports as RP
+from stockroom.operators.silver import PARENTS, row_violations
 from stockroom.plans.pipeline import Pipeline
+from stockroom.schemas import LOAD_ORDER
+from stockroom.sources.raw import read_landed
 
 
 def _p(spark: SparkSession, source_dir: str) -> Pipeline:
@@ -251,3 +256,93 @@ def negative_stock(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     return RP.snapshot_movements(_p(spark, source_dir).raw["inventory"])
 
+
+
+# Data quality ---------------------------------------------------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    raw = _p(spark, source_dir).raw
+    return {t: raw[t] for t in LOAD_ORDER}
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.null_profile(_raw_tables(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.duplicate_keys(_raw_tables(spark, source_dir))
+
+
+def shipments_before_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _p(spark, source_dir).raw
+    return QA.shipments_before_order(raw["shipments"], raw["customer_orders"])
+
+
+def invalid_domain_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _p(spark, source_dir).raw
+    return QA.invalid_domain_values(raw["products"], raw["order_returns"])
+
+
+def completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.completeness(_p(spark, source_dir).raw["order_details"])
+
+
+def rule_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.rule_score(_p(spark, source_dir).raw["stock_movements"])
+
+
+def table_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = {t: read_landed(spark, source_dir, t).columns for t in LOAD_ORDER}
+    return QA.table_issues(_raw_tables(spark, source_dir), files)
+
+
+def freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return QA.freshness({t: p.raw[t] for t in LOAD_ORDER}, p.ctx.run_ts)
+
+
+def table_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    flagged = {
+        t: row_violations(t, p.raw[t], {par: p.silver[par] for _, par in PARENTS.get(t, [])}, p.as_of)
+        for t in LOAD_ORDER
+    }
+    return QA.table_scores(flagged)
+
+
+def quality_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    raw = {t: p.raw[t] for t in LOAD_ORDER}
+    flagged = {t: row_violations(t, raw[t], None, p.as_of) for t in LOAD_ORDER}
+    return QA.quality_rates(raw, flagged)
+
+
+def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    facts = {"stock_movement_fact": p.movement_fact(), "purchase_order_fact": p["purchase_order_fact"],
+             "sales_fact": p["sales_fact"]}
+    dims = {d: p[d] for d in ["product_dim", "warehouse_dim", "supplier_dim", "customer_dim"]}
+    return QA.orphan_counts(facts, dims)
+
+
+def balance_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.balance_exceptions(_p(spark, source_dir)["daily_inventory_summary"])
+
+
+def fact_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.fact_quality(_p(spark, source_dir).movement_fact())
+
+
+def malformed_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.malformed_names(_p(spark, source_dir).silver["products"])
+
+
+def name_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.name_forms(_p(spark, source_dir).silver["products"])
+
+
+def mask_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _p(spark, source_dir).silver["customers"]
+    return c.select("customer_id", mask_name("customer_name").alias("masked_name"),
+                    mask_email("email").alias("masked_email"), "region")
