@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.context import DEFAULT_RUN_TS
@@ -321,3 +321,133 @@ def name_forms(silver_products: DataFrame) -> DataFrame:
         F.upper(name).alias("name_search"),
         match.alias("match_key"),
     )
+
+
+def row_scores(raw_details: DataFrame, raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Every raw order line, kept, with a 0-100 score and duplicate and orphan flags.
+
+    The score is 25 points for each of: positive line id, order id present,
+    product id present, positive quantity. Copies are counted with a window
+    over the line id (a key has only a few rows); parents are looked up by
+    joins to their distinct keys.
+    """
+    checks = [
+        F.col("order_detail_id") > 0, F.col("order_id").isNotNull(), F.col("product_id").isNotNull(),
+        F.col("quantity_ordered") > 0,
+    ]
+    score = sum((F.when(F.coalesce(c, F.lit(False)), F.lit(25)).otherwise(F.lit(0)) for c in checks), F.lit(0))
+    df = raw_details.select("order_detail_id", "order_id", "product_id", "quantity_ordered")
+    df = R.with_presence(df, "order_id", raw_orders, "order_id", "_has_order")
+    df = R.with_presence(df, "product_id", raw_products, "product_id", "_has_product")
+    copies = F.count(F.lit(1)).over(Window.partitionBy("order_detail_id"))
+    return df.select(
+        "order_detail_id", "order_id", "product_id", "quantity_ordered",
+        score.cast("int").alias("data_quality_score"),
+        (copies > 1).alias("is_duplicate"),
+        ~(F.col("_has_order") & F.col("_has_product")).alias("is_orphan"),
+    )
+
+
+def quality_checks(raw_details: DataFrame, raw_orders: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Completeness, business-rule, uniqueness and referential checks over raw order lines, plus their mean.
+
+    Each check is one row (score, passed, failed, total, severity); 'OVERALL'
+    is the plain mean of the four scores. A low score is reported, never
+    raised. Empty input scores 0 for completeness and 1 for the others.
+    """
+    cols = raw_details.columns
+    nulls = sum((F.when(F.col(c).isNull(), F.lit(1)).otherwise(F.lit(0)) for c in cols), F.lit(0))
+    per_key = raw_details.groupBy("order_detail_id").agg(F.count(F.lit(1)).alias("_k"))
+    repeated = per_key.agg(F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).alias("_dups"))
+    flagged = R.with_presence(raw_details, "order_id", raw_orders, "order_id", "_has_order")
+    agg = flagged.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(nulls), F.lit(0)).alias("_nulls"),
+        _count_if(~F.coalesce(F.col("quantity_ordered") > 0, F.lit(False))).alias("_bad_qty"),
+        _count_if(~(F.col("order_id").isNotNull() & F.col("_has_order"))).alias("_orphans"),
+    )
+    # Both sides are one-row aggregates; they meet on a constant key.
+    one = F.lit(1).alias("_one")
+    row = agg.select("*", one).join(repeated.select("*", one), "_one")
+    n = F.col("_n").cast("long")
+    cells = (n * F.lit(len(cols))).cast("long")
+
+    def share_ok(failed: Column) -> Column:
+        return F.when(n > 0, 1 - F.coalesce(failed, F.lit(0)) / n).otherwise(F.lit(1.0))
+
+    def check(name: str, score: Column, failed: Column, total: Column, severity: str) -> Column:
+        return F.struct(F.lit(name).alias("check_name"), score.cast("double").alias("score"),
+                        failed.cast("long").alias("failed"), total.cast("long").alias("total"),
+                        F.lit(severity).alias("severity"))
+
+    checks = F.array(
+        check("completeness", F.when(cells > 0, 1 - F.col("_nulls") / cells).otherwise(F.lit(0.0)),
+              F.col("_nulls"), cells, "HIGH"),
+        check("business_rule", share_ok(F.col("_bad_qty")), F.coalesce(F.col("_bad_qty"), F.lit(0)), n, "HIGH"),
+        check("uniqueness", share_ok(F.col("_dups")), F.col("_dups"), n, "MEDIUM"),
+        check("referential", share_ok(F.col("_orphans")), F.coalesce(F.col("_orphans"), F.lit(0)), n, "CRITICAL"),
+    )
+    results = row.select(F.inline(checks))
+    overall = results.agg(F.avg("score").alias("score")).select(
+        F.lit("OVERALL").alias("check_name"), F.col("score").cast("double"), F.lit(None).cast("long").alias("failed"),
+        F.lit(None).cast("long").alias("total"), F.lit(None).cast("string").alias("severity"))
+    return results.unionByName(overall).select(
+        "check_name", "score", (F.col("score") >= F.lit(threshold)).alias("passed"), "failed", "total", "severity")
+
+
+# Share of a table's rows that may fail a check of each severity before it alerts.
+ALERT_SHARES = {"HIGH": 0.01, "MEDIUM": 0.05, "LOW": 0.10}
+
+
+def quality_dashboard(error_log: DataFrame, raw_counts: DataFrame) -> DataFrame:
+    """Failed rows per (table, rule, severity) from the error log, their share of the table, and alerts.
+
+    ``raw_counts`` holds (source_table, raw_rows). A CRITICAL check alerts on
+    any failure; HIGH, MEDIUM and LOW checks alert above 1%, 5% and 10%.
+    """
+    failed = error_log.groupBy("source_table", "validation_rule", "severity_level").agg(
+        F.count(F.lit(1)).alias("failed_rows"))
+    share = (F.col("failed_rows") / F.col("raw_rows")).cast("double")
+    limit = F.coalesce(*[F.when(F.col("severity_level") == s, F.lit(v)) for s, v in ALERT_SHARES.items()])
+    alert = F.when(F.col("severity_level") == "CRITICAL", F.col("failed_rows") > 0).otherwise(
+        F.coalesce(share > limit, F.lit(False)))
+    return failed.join(raw_counts, "source_table", "left").select(
+        "source_table", "validation_rule", "severity_level", F.col("failed_rows").cast("long"),
+        share.alias("failed_share"), alert.alias("alert"))
+
+
+def raw_row_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """(source_table, raw_rows) for each table, exact copies included."""
+    return _union([raw[t].agg(F.count(F.lit(1)).cast("long").alias("raw_rows"))
+                   .select(F.lit(t).alias("source_table"), "raw_rows") for t in raw])
+
+
+def schema_issues(spark, landed: Mapping[str, object], declared: Mapping[str, object]) -> DataFrame:
+    """Column-level differences between landed and declared schemas (names compared case-insensitively).
+
+    ``landed`` and ``declared`` map table names to ``StructType``s; only the
+    schemas are compared, so no data is read. One row per MISSING, EXTRA or
+    TYPE_MISMATCH column.
+    """
+    rows = []
+    for table, want in declared.items():
+        have = {f.name.lower(): f for f in landed[table].fields}
+        want_by = {f.name.lower(): f for f in want.fields}
+        for name, f in want_by.items():
+            if name not in have:
+                rows.append((table, f.name, "MISSING", f.dataType.simpleString(), None))
+            elif have[name].dataType != f.dataType:
+                rows.append((table, f.name, "TYPE_MISMATCH", f.dataType.simpleString(),
+                             have[name].dataType.simpleString()))
+        for name, f in have.items():
+            if name not in want_by:
+                rows.append((table, f.name, "EXTRA", None, f.dataType.simpleString()))
+    schema = "table_name string, column_name string, issue string, declared_type string, actual_type string"
+    return spark.createDataFrame(rows, schema)
+
+
+def quarantine_flags(df: DataFrame, issues_for_table: int) -> DataFrame:
+    """Score a landed batch: 0 and quarantined when its schema differs from the declaration, else 100."""
+    bad = issues_for_table > 0
+    return df.withColumns({"data_quality_score": F.lit(0 if bad else 100).cast("int"),
+                           "is_quarantined": F.lit(bad)})
