@@ -344,7 +344,7 @@ def row_scores(raw_details: DataFrame, raw_orders: DataFrame, raw_products: Data
         "order_detail_id", "order_id", "product_id", "quantity_ordered",
         score.cast("int").alias("data_quality_score"),
         (copies > 1).alias("is_duplicate"),
-        ~(F.col("_has_order") & F.col("_has_product")).alias("is_orphan"),
+        (~(F.col("_has_order") & F.col("_has_product"))).alias("is_orphan"),
     )
 
 

@@ -346,3 +346,185 @@ def mask_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _p(spark, source_dir).silver["customers"]
     return c.select("customer_id", mask_name("customer_name").alias("masked_name"),
                     mask_email("email").alias("masked_email"), "region")
+
+
+# Costs, counts, distributions and forecasts -------------------------------------------------------------------
+
+
+def cost_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.costs import cost_analysis as run
+
+    p = _p(spark, source_dir)
+    s = p.silver
+    return run(p["daily_inventory_summary"], s["purchase_orders"], s["order_details"], s["customer_orders"],
+               s["products"])
+
+
+def cycle_count_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.costs import cycle_count_accuracy as run
+
+    p = _p(spark, source_dir)
+    return run(p.raw["inventory"], p.silver["products"])
+
+
+def _lines(p: Pipeline) -> DataFrame:
+    from stockroom.operators.forecasting import sold_lines
+
+    return sold_lines(p.silver["order_details"], p.silver["customer_orders"])
+
+
+def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.statistics import approx_distinct_buyers as run
+
+    return run(_lines(_p(spark, source_dir)))
+
+
+def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.statistics import approx_quantity_quantiles as run
+
+    return run(_p(spark, source_dir).silver["order_details"])
+
+
+def outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.statistics import outliers as run
+
+    return run(_p(spark, source_dir).silver["order_details"])
+
+
+def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.forecasting import sales_trend as run
+
+    return run(_lines(_p(spark, source_dir)))
+
+
+def seasonal_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.forecasting import seasonal_index as run
+
+    p = _p(spark, source_dir)
+    return run(_lines(p), p.as_of)
+
+
+def forecast_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.forecasting import forecast_demand as run
+
+    p = _p(spark, source_dir)
+    return run(_lines(p), p.silver["products"], p.as_of)
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.forecasting import forecast_accuracy as run
+
+    p = _p(spark, source_dir)
+    return run(_lines(p), p.silver["products"])
+
+
+def forecast_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.forecasting import forecast_summary as run
+
+    p = _p(spark, source_dir)
+    return run(_lines(p), p.silver["products"], p.silver["customers"], p.as_of)
+
+
+# Load audits and error logs -----------------------------------------------------------------------------------
+
+# Tables whose landing batches the operational reports audit.
+AUDITED_TABLES = ["products", "order_details"]
+
+
+def _flagged(p: Pipeline, tables: list[str]) -> dict[str, DataFrame]:
+    return {t: row_violations(t, p.raw[t], {par: p.silver[par] for _, par in PARENTS.get(t, [])}, p.as_of)
+            for t in tables}
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One audit row per landing batch of the audited tables."""
+    from stockroom.operators.audit import batch_audit
+
+    return batch_audit(_flagged(_p(spark, source_dir), AUDITED_TABLES))
+
+
+def error_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error-log rows of the audited tables, with their resolution."""
+    from stockroom.operators.audit import error_events as run
+
+    return run(_flagged(_p(spark, source_dir), AUDITED_TABLES))
+
+
+def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.audit import run_summary as run
+
+    return run(load_audit(spark, source_dir), _p(spark, source_dir).as_of)
+
+
+def process_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.audit import process_durations as run
+
+    return run(load_audit(spark, source_dir), _p(spark, source_dir).as_of)
+
+
+def run_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.audit import run_alerts as run
+
+    return run(load_audit(spark, source_dir))
+
+
+def error_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure class of every audited run that carries an error message."""
+    from stockroom.operators.audit import error_category as classify
+
+    a = load_audit(spark, source_dir)
+    return a.filter(a["error_message"].isNotNull()).select(
+        "run_id", "process_name", "error_message", classify("error_message").alias("error_category"))
+
+
+def error_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.audit import error_trend as run
+
+    return run(error_events(spark, source_dir), _p(spark, source_dir).as_of)
+
+
+def resolution_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.operators.audit import resolution_stats as run
+
+    return run(error_events(spark, source_dir), _p(spark, source_dir).as_of)
+
+
+# Quality checks over raw tables -------------------------------------------------------------------------------
+
+
+def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _p(spark, source_dir).raw
+    return QA.quality_checks(raw["order_details"], raw["customer_orders"])
+
+
+def row_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _p(spark, source_dir).raw
+    return QA.row_scores(raw["order_details"], raw["customer_orders"], raw["products"])
+
+
+def quality_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _p(spark, source_dir)
+    return QA.quality_dashboard(p.silver.errors(), QA.raw_row_counts({t: p.raw[t] for t in LOAD_ORDER}))
+
+
+def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.schemas import RAW_SCHEMAS
+
+    landed = {t: read_landed(spark, source_dir, t).schema for t in LOAD_ORDER}
+    return QA.schema_issues(spark, landed, {t: RAW_SCHEMAS[t] for t in LOAD_ORDER})
+
+
+def encrypt_customer_contacts(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
+    """Customer contacts encrypted with ``key``, or with the hex key in ``spark.stockroom.contactKey``.
+
+    Without either, a fresh random key is drawn; its ciphertexts can then
+    only show the shape of the output.
+    """
+    import os
+
+    from stockroom.operators.privacy import CONTACT_COLUMNS, encrypt_columns
+
+    if key is None:
+        configured = spark.conf.get("spark.stockroom.contactKey", None)
+        key = bytes.fromhex(configured) if configured else os.urandom(32)
+    return encrypt_columns(_p(spark, source_dir).silver["customers"], CONTACT_COLUMNS, key, keep=["customer_id"])
