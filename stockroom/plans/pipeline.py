@@ -35,11 +35,12 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, source_dir: str, ctx: RunContext | None = None,
                  silver_hook: Callable[[str, SilverResult], DataFrame] | None = None,
-                 gold_hook: Callable[[str, DataFrame], DataFrame] | None = None):
+                 gold_hook: Callable[[str, DataFrame], DataFrame] | None = None,
+                 raw_overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.ctx = ctx or RunContext()
-        self.raw = RawTables(spark, source_dir)
+        self.raw = RawTables(spark, source_dir, raw_overrides)
         self.silver = SilverLayer(self.raw, self.ctx.as_of, materialize=silver_hook)
         self.gold_hook = gold_hook
         self._gold: dict[str, DataFrame] = {}

@@ -528,3 +528,74 @@ def encrypt_customer_contacts(spark: SparkSession, source_dir: str, key: bytes |
         configured = spark.conf.get("spark.stockroom.contactKey", None)
         key = bytes.fromhex(configured) if configured else os.urandom(32)
     return encrypt_columns(_p(spark, source_dir).silver["customers"], CONTACT_COLUMNS, key, keep=["customer_id"])
+
+
+# Jobs that write tables ---------------------------------------------------------------------------------------
+# Each writes into a fresh folder of the session's workspace and returns what it wrote.
+
+
+def _ws(spark: SparkSession, name: str) -> str:
+    from stockroom.session import workspace
+
+    return workspace(spark, name)
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    import uuid
+
+    from stockroom.plans import jobs
+
+    return jobs.bronze_ingest(spark, source_dir, _ws(spark, "bronze"), run_id=uuid.uuid4().hex)
+
+
+def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.plans import jobs
+
+    return jobs.silver_refresh(spark, source_dir, _ws(spark, "silver"))
+
+
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.plans import jobs
+
+    return jobs.gold_refresh(spark, source_dir, _ws(spark, "gold"))
+
+
+def archive_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.plans import jobs
+
+    p = _p(spark, source_dir)
+    return jobs.archive_orders(spark, p.raw["customer_orders"], _ws(spark, "archive"), p.as_of)
+
+
+def apply_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.plans import jobs
+    from stockroom.sources.tables import RETENTION
+
+    p = _p(spark, source_dir)
+    return jobs.apply_retention(spark, {t: p.raw[t] for t in RETENTION}, _ws(spark, "retention"), p.as_of)
+
+
+def compact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.plans import jobs
+
+    return jobs.compact_table(spark, _p(spark, source_dir).raw["order_details"],
+                              _ws(spark, "compact") + "/order_details")
+
+
+# Columns the movement table is clustered on, and those given bloom filters for point lookups.
+MOVEMENT_CLUSTER_COLUMNS = ["product_id", "warehouse_id", "movement_timestamp"]
+MOVEMENT_BLOOM_COLUMNS = ["product_id"]
+
+
+def cluster_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.plans import jobs
+
+    return jobs.cluster_table(spark, _p(spark, source_dir).raw["stock_movements"],
+                              _ws(spark, "cluster") + "/stock_movements", MOVEMENT_CLUSTER_COLUMNS,
+                              MOVEMENT_BLOOM_COLUMNS)
+
+
+def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockroom.plans import jobs
+
+    return jobs.table_stats(spark, source_dir)

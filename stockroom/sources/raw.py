@@ -29,10 +29,11 @@ class RawTables:
     memory, so every plan reads only the columns it needs from Parquet.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self._frames: dict[str, DataFrame] = {}
+        # Frames standing in for landed tables, e.g. one delivery window of a table.
+        self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
