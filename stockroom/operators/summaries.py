@@ -72,7 +72,7 @@ def refresh_daily_summary(stored: DataFrame, all_movements: DataFrame, changed_m
     """
     touched = changed_movements.select("product_id", "warehouse_id").distinct()
     rebuilt = daily_inventory_summary(all_movements.join(touched, ["product_id", "warehouse_id"], "left_semi"))
-    kept = stored.join(touched, ["product_id", "warehouse_id"], "left_anti")
+    kept = stored.join(touched, ["product_id", "warehouse_id"], "left_anti").select(*stored.columns)
     return kept.unionByName(rebuilt)
 
 
