@@ -451,3 +451,44 @@ def quarantine_flags(df: DataFrame, issues_for_table: int) -> DataFrame:
     bad = issues_for_table > 0
     return df.withColumns({"data_quality_score": F.lit(0 if bad else 100).cast("int"),
                            "is_quarantined": F.lit(bad)})
+
+
+# DuckDB statement of row_scores over the raw tables, for tests.
+ROW_SCORES_SQL = """
+SELECT d.order_detail_id, d.order_id, d.product_id, d.quantity_ordered,
+       CAST(25 * ((CASE WHEN d.order_detail_id > 0 THEN 1 ELSE 0 END)
+                + (CASE WHEN d.order_id IS NOT NULL THEN 1 ELSE 0 END)
+                + (CASE WHEN d.product_id IS NOT NULL THEN 1 ELSE 0 END)
+                + (CASE WHEN d.quantity_ordered > 0 THEN 1 ELSE 0 END)) AS INTEGER) AS data_quality_score,
+       COUNT(*) OVER (PARTITION BY d.order_detail_id) > 1 AS is_duplicate,
+       NOT (EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = d.order_id)
+            AND EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id)) AS is_orphan
+FROM order_details d
+"""
+
+# DuckDB statement of quality_checks over the raw tables, for tests.
+QUALITY_CHECKS_SQL = """
+WITH n AS (
+  SELECT COUNT(*) AS n,
+         COALESCE(SUM((order_detail_id IS NULL)::INT + (order_id IS NULL)::INT + (product_id IS NULL)::INT
+             + (warehouse_id IS NULL)::INT + (quantity_ordered IS NULL)::INT + (unit_price IS NULL)::INT
+             + (load_timestamp IS NULL)::INT + (update_timestamp IS NULL)::INT + (source_system IS NULL)::INT), 0)
+           AS nulls,
+         COUNT(*) FILTER (WHERE NOT COALESCE(quantity_ordered > 0, FALSE)) AS bad_qty,
+         COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = d.order_id))
+           AS orphans
+  FROM order_details d),
+dup AS (SELECT COALESCE(SUM(c), 0) AS dups
+        FROM (SELECT COUNT(*) AS c FROM order_details GROUP BY order_detail_id HAVING COUNT(*) > 1)),
+checks AS (
+  SELECT 'completeness' AS check_name, CASE WHEN n > 0 THEN 1 - nulls / (9.0 * n) ELSE 0 END AS score,
+         nulls AS failed, 9 * n AS total, 'HIGH' AS severity FROM n
+  UNION ALL SELECT 'business_rule', CASE WHEN n > 0 THEN 1 - bad_qty / n::DOUBLE ELSE 1 END, bad_qty, n, 'HIGH' FROM n
+  UNION ALL SELECT 'uniqueness', CASE WHEN n > 0 THEN 1 - dups / n::DOUBLE ELSE 1 END, dups, n, 'MEDIUM' FROM n, dup
+  UNION ALL SELECT 'referential', CASE WHEN n > 0 THEN 1 - orphans / n::DOUBLE ELSE 1 END, orphans, n, 'CRITICAL'
+  FROM n)
+SELECT check_name, score::DOUBLE AS score, score >= 0.95 AS passed, failed::BIGINT AS failed,
+       total::BIGINT AS total, severity FROM checks
+UNION ALL
+SELECT 'OVERALL', AVG(score)::DOUBLE, AVG(score) >= 0.95, NULL, NULL, NULL FROM checks
+"""

@@ -575,6 +575,11 @@ def apply_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.apply_retention(spark, {t: p.raw[t] for t in RETENTION}, _ws(spark, "retention"), p.as_of)
 
 
+# Order lines and movements come out of compaction and clustering unchanged (DuckDB statements, for tests).
+COMPACTED_ORDER_LINES_SQL = "SELECT * FROM order_details"
+CLUSTERED_MOVEMENTS_SQL = "SELECT * FROM stock_movements"
+
+
 def compact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.plans import jobs
 

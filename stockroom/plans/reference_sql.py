@@ -1,6 +1,20 @@
 """Independent DuckDB statements of what some queries return, used by the tests.
 
-Each statement reads the raw tables registered as views under their own names.
+Each statement reads the raw tables registered as views under their own names
+and sits beside the code of the query it checks; this module only gathers
+them by query name.
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+from stockroom.operators.quality import QUALITY_CHECKS_SQL, ROW_SCORES_SQL
+from stockroom.plans.queries import CLUSTERED_MOVEMENTS_SQL, COMPACTED_ORDER_LINES_SQL
+from stockroom.sources.tables import LANDED_ROW_COUNTS_SQL, LIVE_ORDERS_SQL, RETAINED_ROWS_SQL
+
+REFERENCE_SQL: dict[str, str] = {
+    "row_scores": ROW_SCORES_SQL,
+    "quality_checks": QUALITY_CHECKS_SQL,
+    "apply_retention": RETAINED_ROWS_SQL,
+    "archive_orders": LIVE_ORDERS_SQL,
+    "table_stats": LANDED_ROW_COUNTS_SQL,
+    "compact_tables": COMPACTED_ORDER_LINES_SQL,
+    "cluster_tables": CLUSTERED_MOVEMENTS_SQL,
+}

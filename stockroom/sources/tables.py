@@ -238,3 +238,34 @@ def apply_retention(df: DataFrame, table: str, as_of: dt.date, id_col: str) -> D
                                                       F.lit(False)))
     return kept.select(F.lit(table).alias("table_name"), F.col(id_col).cast("long").alias("record_id"),
                        F.col("_d").alias("record_date"), storage_tier(F.col("_d"), as_of).alias("storage_tier"))
+
+
+# DuckDB statement of apply_retention (as of 2024-12-31) over the raw tables, for tests.
+RETAINED_ROWS_SQL = """
+WITH dated AS (
+  SELECT 'customer_orders' AS table_name, order_id AS record_id, order_date AS record_date, 7 AS years
+  FROM customer_orders
+  UNION ALL SELECT 'shipments', shipment_id, shipment_date, 5 FROM shipments
+  UNION ALL SELECT 'order_returns', return_id, return_date, 5 FROM order_returns
+  UNION ALL SELECT 'inventory', inventory_id, CAST(load_timestamp AS DATE), 3 FROM inventory
+  UNION ALL SELECT 'stock_levels', stock_level_id, CAST(load_timestamp AS DATE), 2 FROM stock_levels)
+SELECT table_name, record_id, record_date,
+       CASE WHEN record_date IS NULL THEN NULL
+            WHEN record_date > DATE '2023-12-31' THEN 'HOT'
+            WHEN record_date > DATE '2021-12-31' THEN 'WARM'
+            ELSE 'COLD' END AS storage_tier
+FROM dated
+WHERE record_date IS NULL OR record_date >= CAST(DATE '2024-12-31' - to_years(years) AS DATE)
+"""
+
+# DuckDB statement of archive_orders (as of 2024-12-31, one year) over the raw tables, for tests.
+LIVE_ORDERS_SQL = """
+SELECT * FROM customer_orders
+WHERE order_date IS NULL OR order_date >= DATE '2024-12-31' - INTERVAL 365 DAY
+"""
+
+# DuckDB statement of table_stats over the raw tables, for tests.
+LANDED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in ["products", "suppliers", "warehouses", "customers", "customer_orders", "order_details", "shipments",
+              "order_returns", "inventory", "stock_levels", "stock_movements", "purchase_orders"])
