@@ -327,9 +327,9 @@ def row_scores(raw_details: DataFrame, raw_orders: DataFrame, raw_products: Data
     """Every raw order line, kept, with a 0-100 score and duplicate and orphan flags.
 
     The score is 25 points for each of: positive line id, order id present,
-    product id present, positive quantity. Copies are counted with a window
-    over the line id (a key has only a few rows); parents are looked up by
-    joins to their distinct keys.
+    product id present, positive quantity. Copies are counted per line id by
+    an aggregate joined back; parents are looked up by joins to their
+    distinct keys.
     """
     checks = [
         F.col("order_detail_id") > 0, F.col("order_id").isNotNull(), F.col("product_id").isNotNull(),
@@ -339,11 +339,16 @@ def row_scores(raw_details: DataFrame, raw_orders: DataFrame, raw_products: Data
     df = raw_details.select("order_detail_id", "order_id", "product_id", "quantity_ordered")
     df = R.with_presence(df, "order_id", raw_orders, "order_id", "_has_order")
     df = R.with_presence(df, "product_id", raw_products, "product_id", "_has_product")
-    copies = F.count(F.lit(1)).over(Window.partitionBy("order_detail_id"))
+    # Copies per id by a partial aggregate joined back (one row per id on the small side), so a
+    # heavily repeated id is split by the adaptive skew join instead of filling one window task.
+    # NULL ids are counted as one group, as grouping does.
+    copies = raw_details.groupBy("order_detail_id").agg(F.count(F.lit(1)).alias("_copies"))
+    df = df.join(copies, df["order_detail_id"].eqNullSafe(copies["order_detail_id"]), "left").drop(
+        copies["order_detail_id"])
     return df.select(
         "order_detail_id", "order_id", "product_id", "quantity_ordered",
         score.cast("int").alias("data_quality_score"),
-        (copies > 1).alias("is_duplicate"),
+        (F.col("_copies") > 1).alias("is_duplicate"),
         (~(F.col("_has_order") & F.col("_has_product"))).alias("is_orphan"),
     )
 
