@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.session import ensure_checkpoint_dir
@@ -53,3 +53,54 @@ def dense_keys(df: DataFrame, key_cols: Sequence[str], key_col: str) -> DataFram
     """Add ``key_col`` = dense rank (from 1) of the distinct ``key_cols`` values."""
     numbered = gapless_ids(df.select(*key_cols).distinct(), key_cols, key_col)
     return df.join(numbered, list(key_cols), "left")
+
+
+def _range_located(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, pinned by a reliable checkpoint, with ``_pid``.
+
+    Rows with equal sort keys always fall in the same range partition.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions") or 200)
+    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return fixed.withColumn("_pid", F.spark_partition_id())
+
+
+def _partition_offsets(located: DataFrame, measure: Column) -> DataFrame:
+    """(_pid, _offset): the sum of ``measure`` over all earlier partitions (one row per partition)."""
+    per = located.groupBy("_pid").agg(measure.alias("_m"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return per.select("_pid", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_offset"))
+
+
+def running_sum(df: DataFrame, order: Sequence[Column], value_col: str, out_col: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = running total of ``value_col`` in ``order`` (which must order rows uniquely).
+
+    Each range partition sums its own rows; the per-partition totals (one
+    row per partition) are prefix-summed and added, so no task sees more
+    than its range.
+    """
+    located = _range_located(df, order, partitions)
+    offsets = _partition_offsets(located, F.sum(value_col))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (located.withColumn("_part", F.sum(value_col).over(inside))
+            .join(F.broadcast(offsets), "_pid")
+            .withColumn(out_col, F.col("_offset") + F.col("_part"))
+            .drop("_pid", "_part", "_offset"))
+
+
+def percent_rank(df: DataFrame, order: Sequence[Column], out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = (rank − 1) / (n − 1) in ``order`` (0 for a single row), ties sharing a rank."""
+    located = _range_located(df, order, partitions)
+    offsets = _partition_offsets(located, F.count(F.lit(1)))
+    # One row: the number of rows, joined on a constant key.
+    total = located.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    inside = Window.partitionBy("_pid").orderBy(*order)
+    rank = F.col("_offset") + F.rank().over(inside)
+    pr = F.when(F.col("_n") > 1, (rank - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return (located.join(F.broadcast(offsets), "_pid")
+            .withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .withColumn(out_col, pr.cast("double"))
+            .drop("_pid", "_offset", "_one", "_n"))

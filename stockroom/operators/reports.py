@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockroom.context import DEFAULT_AS_OF
 from stockroom.functions.columns import round_money, strip
+from stockroom.functions.keys import percent_rank, running_sum
 from stockroom.operators.facts import lowest_supplier
 
 Z_95 = 1.6449
@@ -32,10 +33,16 @@ def _add_months(d: dt.date, n: int) -> dt.date:
 
 
 def _one_row_total(df: DataFrame, expr: F.Column, name: str) -> DataFrame:
-    """A one-row aggregate, safe to cross with any frame (it is a single row by construction)."""
+    """A one-row aggregate (a single row by construction)."""
     return df.agg(expr.alias(name))
 
 
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame to every row, by a broadcast join on a constant key."""
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+
+
 def reconcile_sales(sales: DataFrame, monthly: DataFrame) -> DataFrame:
     fact = sales.groupBy((F.col("date_key") / 100).cast("int").alias("year_month")).agg(
         F.sum("net_sales_amount").alias("fact_net")
@@ -65,7 +72,7 @@ def supplier_concentration(silver_pos: DataFrame, threshold: float = 0.40) -> Da
     )
     total = _one_row_total(per, F.sum("procurement_value"), "_total")
     share = (F.col("procurement_value").cast("double") / F.col("_total").cast("double"))
-    return per.crossJoin(total).select(
+    return per.transform(lambda d: with_one_row(d, total)).select(
         "supplier_id", "procurement_value", share.alias("share"), (share > threshold).alias("concentrated")
     )
 
@@ -190,9 +197,8 @@ def reorder_points(daily_summary: DataFrame, silver_suppliers: DataFrame) -> Dat
 def abc_by_rank(monthly: DataFrame) -> DataFrame:
     """ABC class from the percent rank of each product's net sales (descending)."""
     per = monthly.groupBy("product_key").agg(F.sum("net_sales_amount").cast("decimal(25,2)").alias("net_sales"))
-    w = Window.orderBy(F.col("net_sales").desc())
-    pr = F.percent_rank().over(w)
-    return per.select("product_key", "net_sales", pr.alias("percent_rank")).withColumn(
+    ranked = percent_rank(per, [F.col("net_sales").desc()], "percent_rank")
+    return ranked.select("product_key", "net_sales", "percent_rank").withColumn(
         "abc_class", F.when(F.col("percent_rank") <= 0.8, "A").when(F.col("percent_rank") <= 0.95, "B").otherwise("C")
     )
 
@@ -202,10 +208,9 @@ def abc_by_value(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     s = sales.filter(F.col("order_date").between(F.lit(as_of - dt.timedelta(days=364)), F.lit(as_of)))
     per = s.groupBy("product_key").agg(F.sum("net_sales_amount").cast("decimal(25,2)").alias("annual_usage_value"))
     total = _one_row_total(per, F.sum("annual_usage_value"), "_total")
-    w = Window.orderBy(F.col("annual_usage_value").desc(), F.col("product_key").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    j = per.crossJoin(total).withColumn("_cum", F.sum("annual_usage_value").over(w))
+    cum_rows = running_sum(per, [F.col("annual_usage_value").desc(), F.col("product_key").asc()],
+                           "annual_usage_value", "_cum")
+    j = with_one_row(cum_rows, total)
     cum = F.col("_cum").cast("double") / F.col("_total").cast("double")
     return j.select(
         "product_key", "annual_usage_value",
@@ -248,7 +253,7 @@ def classify_movers(turnover: DataFrame) -> DataFrame:
     counts = t.agg(
         F.count_if(F.col("mover_class") == "FAST").alias("_fast"), F.count_if(F.col("mover_class") == "SLOW").alias("_slow")
     )
-    return t.crossJoin(counts).select(
+    return with_one_row(t, counts).select(
         "product_id", "warehouse_id", "turnover_ratio", "mover_class",
         (F.col("mover_class") == "FAST").alias("cross_dock_candidate"),
         F.when(F.col("_slow") > 0, F.col("_fast") / F.col("_slow")).cast("double").alias("fast_to_slow_ratio"),

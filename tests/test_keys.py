@@ -23,3 +23,26 @@ def test_dense_keys(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("c",)], "x string")
     got = sorted((r.x, r.key) for r in dense_keys(df, ["x"], "key").collect())
     assert got == [("a", 1), ("b", 2), ("b", 2), ("c", 3)]
+
+
+def test_running_sum_and_percent_rank_match_single_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from stockroom.functions.keys import percent_rank, running_sum
+
+    rng = random.Random(3)
+    # Made-up values with many ties (one value holds a third of the rows) and a few NULLs.
+    rows = [(i, None if i % 97 == 0 else (5 if i % 3 == 0 else rng.randint(0, 50))) for i in range(1, 1500)]
+    df = spark.createDataFrame(rows, "k bigint, v int")
+    order = [F.col("v").desc(), F.col("k").asc()]
+    want = df.withColumn("c", F.sum("v").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    got = running_sum(df, order, "v", "c", partitions=7)
+    assert sorted(got.select("k", "c").collect()) == sorted(want.select("k", "c").collect())
+
+    want_pr = {r.k: r.p for r in df.withColumn("p", F.percent_rank().over(Window.orderBy(F.col("v").desc()))).collect()}
+    got_pr = {r.k: r.p for r in percent_rank(df, [F.col("v").desc()], "p", partitions=7).collect()}
+    assert got_pr.keys() == want_pr.keys()
+    assert all(abs(got_pr[k] - want_pr[k]) < 1e-12 for k in want_pr)
