@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +32,12 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 
 def merge_latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_col: str = "load_timestamp") -> DataFrame:
     """Stored rows replaced by the batch's latest row per key when that row is as late or later; new keys added."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-    incoming = batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    # Latest row per key by a max_by aggregate, which combines map-side: a key repeated across a
+    # large share of the batch is reduced before the shuffle instead of filling one window task.
+    # The ordering struct is never NULL, so a key whose rows all lack a time stamp keeps one row.
+    latest = F.max_by(F.struct(*[F.col(c) for c in batch.columns]),
+                      F.struct(F.col(order_col).isNotNull(), F.col(order_col)))
+    incoming = batch.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(latest.alias("_r")).select("_r.*")
     current = stored.select(*keys, F.col(order_col).alias("_stored_ts"))
     winners = incoming.join(current, list(keys), "left").filter(
         F.col("_stored_ts").isNull() | (F.col(order_col) >= F.col("_stored_ts"))).drop("_stored_ts")
