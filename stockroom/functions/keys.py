@@ -104,3 +104,28 @@ def percent_rank(df: DataFrame, order: Sequence[Column], out_col: str, partition
             .withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
             .withColumn(out_col, pr.cast("double"))
             .drop("_pid", "_offset", "_one", "_n"))
+
+
+def next_after(df: DataFrame, keys: Sequence[str], ts_col: str, candidate: Column, out_col: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = the earliest ``ts_col`` of a later row of the same key where ``candidate`` holds.
+
+    Rows are range-partitioned on (keys, time), so a key with very many rows
+    spans several partitions. Each partition takes a running minimum from the
+    end; the part that lies in later partitions of the same key comes from a
+    per-(partition, key) minimum, suffix-combined over the few partitions a
+    key spans. Rows with equal time stamps do not count as later.
+    """
+    order = [F.col(k) for k in keys] + [F.col(ts_col)]
+    located = _range_located(df.withColumn("_cand", F.when(candidate, F.col(ts_col))), order, partitions)
+    # Later partitions of the same key: one row per (partition, key), combined over partitions.
+    per_part = located.groupBy("_pid", *keys).agg(F.min("_cand").alias("_pmin"))
+    later = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
+    carry = per_part.select("_pid", *keys, F.min("_pmin").over(later).alias("_carry"))
+    # Within a partition: the earliest candidate strictly later than each row (a range frame on micros).
+    inside = Window.partitionBy("_pid", *keys).orderBy("_ts").rangeBetween(1, Window.unboundedFollowing)
+    return (located.withColumn("_ts", F.unix_micros(F.col(ts_col)))
+            .withColumn("_in", F.min("_cand").over(inside))
+            .join(carry, ["_pid", *keys], "left")
+            .withColumn(out_col, F.least("_in", "_carry"))
+            .drop("_pid", "_cand", "_in", "_carry", "_ts"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockroom.context import DEFAULT_AS_OF
 from stockroom.functions.columns import utc_date
+from stockroom.functions.keys import next_after
 from stockroom.operators import rules as R
 from stockroom.schemas import SILVER_KEYS
 
@@ -75,16 +76,15 @@ def batch_audit(flagged: Mapping[str, DataFrame], cost_per_hour: float = COST_PE
 def error_events(flagged: Mapping[str, DataFrame]) -> DataFrame:
     """Error-log rows for every violation, with the time a later passing delivery of the key resolved it.
 
-    Each table's rows are grouped by their key (a key has a handful of
-    deliveries), so finding the first later passing row is a per-key window,
-    evenly spread however the keys are distributed.
+    The first later passing delivery of each key is found by
+    :func:`~stockroom.functions.keys.next_after`, which splits a key with
+    very many deliveries over several tasks.
     """
     frames = []
     for table, df in flagged.items():
         keys = SILVER_KEYS[table]
-        w = Window.partitionBy(*keys).orderBy("load_timestamp").rowsBetween(1, Window.unboundedFollowing)
-        later_ok = F.min(F.when(F.col("_violation").isNull(), F.col("load_timestamp"))).over(w)
-        d = df.select(*keys, "load_timestamp", "_violation").withColumn("_resolved", later_ok)
+        d = next_after(df.select(*keys, "load_timestamp", "_violation"), keys, "load_timestamp",
+                       F.col("_violation").isNull(), "_resolved")
         frames.append(d.filter(F.col("_violation").isNotNull()).select(
             F.lit(table).alias("source_table"),
             R.record_identifier(keys).alias("record_identifier"),

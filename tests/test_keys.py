@@ -46,3 +46,23 @@ def test_running_sum_and_percent_rank_match_single_window(spark):
     got_pr = {r.k: r.p for r in percent_rank(df, [F.col("v").desc()], "p", partitions=7).collect()}
     assert got_pr.keys() == want_pr.keys()
     assert all(abs(got_pr[k] - want_pr[k]) < 1e-12 for k in want_pr)
+
+
+def test_next_after_matches_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    from stockroom.functions.keys import next_after
+
+    rng = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    # Made-up deliveries: key 1 holds most rows; time stamps repeat; some rows are clean.
+    rows = [(i, 1 if i % 3 else rng.randint(2, 20), base + dt.timedelta(hours=rng.randint(0, 400)), rng.random() < 0.3)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "rid int, k bigint, ts timestamp, ok boolean")
+    got = {r.rid: r.nxt for r in next_after(df, ["k"], "ts", F.col("ok"), "nxt", partitions=6).collect()}
+    for rid, k, ts, _ in rows:
+        later = [t for _, k2, t, ok in rows if k2 == k and ok and t > ts]
+        assert got[rid] == (min(later) if later else None), rid
