@@ -19,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(links.sparkSession)
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = stars.checkpoint()  # else each use in the first step would search the links again
     before = None
     while True:
         stars = _small_star(_large_star(stars)).checkpoint()
