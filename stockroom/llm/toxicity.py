@@ -139,7 +139,8 @@ def _mined(sample: DataFrame, machine: Machine) -> pd.DataFrame:
                 data, begins = characters(texts)
                 sums, heads = stretch_sums(data, machine), begins - 1
                 size = np.diff(np.append(heads, len(sums)))
-                places = [(-1, heads + (size * 0.618).astype(np.int64))]
+                length = np.diff(np.append(begins, len(data) - PAD + 1)) - PAD
+                places = [(-1, heads + (length * 0.618).astype(np.int64))]
                 for rank in range(WITNESSES):
                     top = np.maximum.reduceat(sums, heads)
                     at = np.flatnonzero(sums == np.repeat(top, size))
@@ -270,13 +271,13 @@ def learn(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col:
     top = top[top["rank"] == 0]
     sample.unpersist()
     bad, good = top.loc[top["toxic"] == 1, "top"].to_numpy(), top.loc[top["toxic"] == 0, "top"].to_numpy()
-    # The limit with the fewest errors; among those about as good, the lowest also catches disturbed insults.
+    # The limit with the fewest errors. A disturbed insult scores lower than a plain one, so the lowest of
+    # those about as good is taken, and between two neighbouring sums a place near the lower one.
     tries = np.unique(np.concatenate([bad, good]))
-    tries = (tries[1:] + tries[:-1]) / 2 if len(tries) > 1 else tries
+    tries = tries[:-1] + np.diff(tries) * 0.3 if len(tries) > 1 else tries
     errors = (np.searchsorted(np.sort(bad), tries) / max(len(bad), 1)
               + (len(good) - np.searchsorted(np.sort(good), tries)) / max(len(good), 1) * 2)
-    best = tries[errors <= errors.min() + 1e-12]
-    limit = min((best[0] + best[-1]) / 2, tries[errors <= errors.min() + SLACK][0])
+    limit = tries[errors <= errors.min() + SLACK][0]
     return Machine(machine.weights, float(limit), float(max(np.median(bad) - np.median(good), 1e-6) / 8))
 
 
