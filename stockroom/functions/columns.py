@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted e-mail shape: local part, '@', domain with a dot and a 2+ letter suffix.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 # Characters a phone number may hold: digits, '+', '-', spaces and parentheses.
 PHONE_CHARS_PATTERN = r"^[0-9+\-() ]+$"
 

@@ -190,6 +190,13 @@ def error_category(c: str | Column) -> Column:
     return out.otherwise("UNKNOWN_ERROR")
 
 
+def failed_runs(job_runs: DataFrame) -> DataFrame:
+    """(run_id, job_name, message, error_category) of each run whose status begins with 'failed'; copies count once."""
+    failed = job_runs.distinct().filter(F.lower("status").startswith("failed"))
+    return failed.select("run_id", "job_name", "message",
+                         F.coalesce(error_category("message"), F.lit("UNKNOWN_ERROR")).alias("error_category"))
+
+
 def error_trend(errors: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
     """Errors per (table, day, severity, type) over the last ``days`` days, newest and largest first."""
     lo = as_of - dt.timedelta(days=days - 1)

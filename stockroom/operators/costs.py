@@ -14,9 +14,12 @@ per (product, warehouse) pair, whose history is a handful of snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.context import DEFAULT_AS_OF
 from stockroom.functions.columns import strip, utc_date
 
 # Yearly carrying cost as a share of the stock value held.
@@ -33,26 +36,34 @@ def product_group(silver_products: DataFrame) -> DataFrame:
     return silver_products.select("product_id", g.alias("product_group"))
 
 
-def _month_of_key(c: str) -> Column:
-    """First day of the month of a yyyyMMdd integer date key."""
-    return F.make_date((F.col(c) / 10000).cast("int"), (F.col(c) / 100 % 100).cast("int"), F.lit(1))
+def mean_stock(daily_summary: DataFrame, as_of: dt.date) -> DataFrame:
+    """(product_id, month, mean_value, mean_units): stock in all warehouses, as a mean over the days of the month.
+
+    The daily summary has a row only for days with a movement. A balance stands until the
+    pair's next movement, the last one until ``as_of``.
+    """
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    following = F.lead("day").over(Window.partitionBy("product_id", "warehouse_id").orderBy("day"))
+    end = F.greatest(F.coalesce(F.date_sub("next", 1), F.lit(as_of)), F.col("day"))
+    stands = (daily_summary.withColumn("day", day).withColumn("next", following).withColumn("end", end)
+              .withColumn("month", F.explode(F.sequence(F.trunc("day", "month"), F.trunc("end", "month"),
+                                                        F.expr("interval 1 month")))))
+    days = F.date_diff(F.least("end", F.last_day("month")), F.greatest("day", "month")) + 1
+    part = days / F.dayofmonth(F.last_day("month"))
+    return stands.groupBy("product_id", "month").agg(F.sum(F.col("total_value") * part).alias("mean_value"),
+                                                     F.sum(F.col("closing_balance") * part).alias("mean_units"))
 
 
 def cost_analysis(daily_summary: DataFrame, silver_pos: DataFrame, silver_details: DataFrame,
                   silver_orders: DataFrame, silver_products: DataFrame,
                   holding_rate: float = HOLDING_RATE_YEARLY, order_fee: float = ORDER_FEE,
-                  shortage_penalty: float = SHORTAGE_PENALTY) -> DataFrame:
+                  shortage_penalty: float = SHORTAGE_PENALTY, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Holding, ordering, shortage and total cost per (product_group, month).
 
     Every part is first aggregated to (product_id, month) on its own input,
     so the final join is one row per side and never multiplies sums.
     """
-    month = _month_of_key("date_key")
-    # Stock per (product, month): mean over days of the value and units held across warehouses.
-    per_day = daily_summary.groupBy("product_id", "date_key").agg(
-        F.sum("total_value").alias("_value"), F.sum("closing_balance").alias("_units"))
-    held = per_day.groupBy("product_id", month.alias("month")).agg(
-        F.avg("_value").alias("mean_value"), F.avg("_units").alias("mean_units"))
+    held = mean_stock(daily_summary, as_of)
 
     ordered = (silver_pos.filter(F.col("order_date").isNotNull())
                .groupBy("product_id", F.trunc("order_date", "month").alias("month"))

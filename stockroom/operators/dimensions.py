@@ -19,6 +19,9 @@ from stockroom.context import DEFAULT_AS_OF, OPEN_END
 from stockroom.functions.columns import EMAIL_PATTERN, PHONE_CHARS_PATTERN, date_key, is_blank, padded_code, strip, utc_date
 from stockroom.functions.keys import gapless_ids
 
+# First and last day of the calendar, whatever the data.
+CALENDAR = (dt.date(2020, 1, 1), dt.date(2030, 12, 31))
+
 _LINEAGE = ["load_date", "update_date", "source_system"]
 
 
@@ -180,19 +183,21 @@ def customer_dim(silver_customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
     )
 
 
-def date_dim(dates: DataFrame, date_col: str) -> DataFrame:
-    """Calendar rows for every day from the earliest to the latest date of ``dates[date_col]``.
+def date_dim(dates: DataFrame, date_col: str, first: dt.date = CALENDAR[0], last: dt.date = CALENDAR[1],
+             holidays: Sequence[dt.date] = ()) -> DataFrame:
+    """Calendar rows for every day from ``first`` to ``last``, and on to any date of ``dates[date_col]`` outside.
 
     The span is a single aggregate row expanded with ``sequence``; its size is
     bounded by the number of calendar days, not by the data. The fiscal year
-    starts in April, so January to March are fiscal quarter 4.
+    starts in April and is named for the year it ends in, so January to March are its quarter 4.
     """
-    span = dates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).filter(F.col("lo").isNotNull())
+    span = dates.agg(F.least(F.min(date_col), F.lit(first)).alias("lo"), F.greatest(F.max(date_col), F.lit(last)).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("full_date"))
     d = F.col("full_date")
     m = F.month(d)
     return days.select(
         date_key(d).alias("date_key"),
+        date_key(d).alias("date_id"),
         d,
         F.dayofweek(d).alias("day_of_week"),
         F.date_format(d, "EEEE").alias("day_name"),
@@ -202,10 +207,11 @@ def date_dim(dates: DataFrame, date_col: str) -> DataFrame:
         m.alias("month_number"),
         F.date_format(d, "MMMM").alias("month_name"),
         F.quarter(d).alias("quarter_number"),
+        F.concat(F.lit("Q"), F.quarter(d)).alias("quarter_name"),
         F.year(d).alias("year_number"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
-        F.lit(False).alias("is_holiday"),
-        F.when(m >= 4, F.year(d)).otherwise(F.year(d) - 1).alias("fiscal_year"),
+        (d.isin(*holidays) if holidays else F.lit(False)).alias("is_holiday"),
+        F.when(m >= 4, F.year(d) + 1).otherwise(F.year(d)).alias("fiscal_year"),
         F.when(m >= 10, 3).when(m >= 7, 2).when(m >= 4, 1).otherwise(4).alias("fiscal_quarter"),
     )
 

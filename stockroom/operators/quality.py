@@ -58,7 +58,7 @@ def _pct(part: Column, whole: Column, empty: float) -> Column:
 def null_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, row_count, null_count, null_percentage) for every business column."""
     frames = []
-    for t in LOAD_ORDER:
+    for t in [t for t in LOAD_ORDER if t in raw]:
         cols = business_columns(t)
         agg = raw[t].agg(F.count(F.lit(1)).alias("_rows"),
                          *[_count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])

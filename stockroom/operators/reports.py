@@ -396,6 +396,7 @@ def days_of_inventory(silver_inventory: DataFrame, silver_details: DataFrame, si
     j = silver_inventory.select("product_id", "warehouse_id", "quantity_available").join(
         rate, ["product_id", "warehouse_id"], "left"
     )
+    j = j.withColumn("avg_daily_sales", F.coalesce("avg_daily_sales", F.lit(0)))
     doi = F.when(F.col("avg_daily_sales") > 0, F.col("quantity_available") / F.col("avg_daily_sales"))
     return j.select(
         "product_id", "warehouse_id", "quantity_available", F.col("avg_daily_sales").cast("double"),
@@ -460,7 +461,9 @@ def inventory_valuation(movement_fact: DataFrame, daily_summary: DataFrame) -> D
     ).agg(
         F.sum(F.col("quantity_moved") * F.col("unit_cost")).alias("_v"), F.sum("quantity_moved").alias("_q")
     )
-    wc = F.when(F.col("_q") != 0, F.round(F.col("_v") / F.col("_q"), 4)).cast("decimal(14,4)")
+    # Narrow enough for Spark to keep all places of the quotient, so that it is rounded once.
+    cost, units = F.col("_v").cast("decimal(20,4)"), F.col("_q").cast("decimal(15,2)")
+    wc = F.when(F.col("_q") != 0, F.round(cost / units, 4)).cast("decimal(14,4)")
     j = daily_summary.select("date_key", "product_id", "warehouse_id", "closing_balance").join(
         day, ["date_key", "product_id", "warehouse_id"], "left"
     ).withColumn("weighted_cost", wc)

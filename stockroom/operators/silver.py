@@ -162,8 +162,15 @@ def build_silver(entity: str, raw: DataFrame, parents: Mapping[str, DataFrame],
 
 
 def row_violations(entity: str, raw: DataFrame, parents: Mapping[str, DataFrame] | None,
-                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Raw rows flagged with ``_violation`` under the row-level rules; no foreign keys when ``parents`` is None."""
+                   as_of: dt.date = DEFAULT_AS_OF, orders: DataFrame | None = None) -> DataFrame:
+    """Raw rows flagged with ``_violation`` under the row-level rules; no foreign keys when ``parents`` is None.
+
+    With ``orders``, shipments are then still checked against the date of their order, where that is known.
+    """
+    if parents is None and entity == "shipments" and orders is not None:
+        dated = R.date_order("shipment_date", "order_date", allow_null=True)
+        return R.apply_rules(with_parent_flags(entity, raw, {"customer_orders": orders}),
+                             [*entity_rules(entity, as_of, include_fk=False), dated])
     if parents is None:
         return R.apply_rules(raw, entity_rules(entity, as_of, include_fk=False))
     return R.apply_rules(with_parent_flags(entity, raw, parents), entity_rules(entity, as_of))

@@ -13,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (8,192 registers).
-DISTINCT_RSD = 0.015
+# Size of the distinct-count sketch: 2**13 registers, about 1.2% standard error; small groups are counted exactly.
+DISTINCT_LOG_SIZE = 13
 # Rank accuracy of the quantile summaries: error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 Z_LIMIT = 3.0
 
 
-def approx_distinct_buyers(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_buyers(lines: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct customers per (product_id, month) from (product_id, month, customer_id) lines."""
     return lines.groupBy("product_id", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("approx_customers"))
 
 
 def approx_quantity_quantiles(silver_details: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -60,14 +60,15 @@ def bronze_ingest(spark: SparkSession, source_dir: str, out_dir: str, run_id: st
             rows = write_table(raw.select("*", F.lit("ACTIVE").alias("record_status"),
                                           F.lit(100).cast("int").alias("data_quality_score"),
                                           F.lit(run_id).alias("run_id")), f"{out_dir}/{target}")
-            QA.null_profile({t: read_table(spark, f"{out_dir}/{target}").select(*raw.columns)}).write.mode(
-                "overwrite").parquet(f"{out_dir}/null_profile/{t}")
             results.append((t, target, rows, rows, "SUCCESS", 100.0 if rows else 0.0))
         except Exception as err:  # a missing or unreadable table is logged; the others still load
             results.append((t, target, 0, 0, "FAILED", 0.0))
-            _append_audit(spark, out_dir, [(run_id, t, "FAILED", str(err)[:500])],
+            _append_audit(spark, out_dir, [(run_id, t, "FAILED", str(err))],
                           "run_id string, source_table string, status string, error_message string")
             continue
+        # Outside the guard: an error in the profile is a fault of the job, not of the table.
+        stored = read_table(spark, f"{out_dir}/{target}").select(*raw.columns)
+        QA.null_profile({t: stored}).write.mode("overwrite").parquet(f"{out_dir}/null_profile/{t}")
         _append_audit(spark, out_dir, [(run_id, t, "SUCCESS", None)],
                       "run_id string, source_table string, status string, error_message string")
     return _rows(spark, results, BRONZE_RESULT)
@@ -93,7 +94,7 @@ def silver_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunC
     def store(entity: str, res: SilverResult) -> DataFrame:
         path = f"{out_dir}/si_{entity}"
         TB.upsert(spark, path, res.valid, SILVER_KEYS[entity])
-        write_table(res.errors.withColumn("run_id", F.lit(ctx.run_id)), f"{out_dir}/error_log", mode="append")
+        write_table(res.errors.withColumns({"run_id": F.lit(ctx.run_id), "error_timestamp": F.lit(ctx.run_ts)}), f"{out_dir}/error_log", mode="append")
         return read_table(spark, path)
 
     p = Pipeline(spark, source_dir, ctx, silver_hook=store)
@@ -115,7 +116,8 @@ GOLD_PARTITIONS: dict[str, list[str]] = {
     "inventory_movement_fact": ["date_key"],
     "sales_fact": ["date_key"],
     "monthly_sales_summary": ["year_month"],
-    "monthly_inventory_summary": ["month"],
+    "monthly_inventory_summary": ["inventory_month"],
+    "daily_inventory_summary": ["month"],
 }
 
 
@@ -127,8 +129,10 @@ def gold_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunCon
     written: dict[str, int] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        parts = [c for c in GOLD_PARTITIONS.get(name, []) if c in df.columns]
-        written[name] = write_table(df, f"{out_dir}/{name}", partition_by=parts or None)
+        parts = GOLD_PARTITIONS.get(name, [])
+        # The daily summary has no month of its own; on disk it is laid out by the one its day lies in.
+        laid_out = df.withColumn("month", F.floor(F.col("date_key") / 100)) if "month" in parts else df
+        written[name] = write_table(laid_out, f"{out_dir}/{name}", partition_by=parts or None)
         stored = read_table(spark, f"{out_dir}/{name}")
         # Partition columns come back last and with inferred types; restore order and types.
         return stored.select(*[F.col(c).cast(t).alias(c) for c, t in df.dtypes])

@@ -314,7 +314,7 @@ def table_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
     raw = {t: p.raw[t] for t in LOAD_ORDER}
-    flagged = {t: row_violations(t, raw[t], None, p.as_of) for t in LOAD_ORDER}
+    flagged = {t: row_violations(t, raw[t], None, p.as_of, p.silver["customer_orders"]) for t in LOAD_ORDER}
     return QA.quality_rates(raw, flagged)
 
 
@@ -469,12 +469,10 @@ def run_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def error_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failure class of every audited run that carries an error message."""
-    from stockroom.operators.audit import error_category as classify
+    """Failure class of every failed run in the run history of the load jobs."""
+    from stockroom.operators.audit import failed_runs
 
-    a = load_audit(spark, source_dir)
-    return a.filter(a["error_message"].isNotNull()).select(
-        "run_id", "process_name", "error_message", classify("error_message").alias("error_category"))
+    return failed_runs(spark.read.parquet(f"{source_dir}/job_runs.parquet"))
 
 
 def error_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,16 +515,15 @@ def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def encrypt_customer_contacts(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
     """Customer contacts encrypted with ``key``, or with the hex key in ``spark.stockroom.contactKey``.
 
-    Without either, a fresh random key is drawn; its ciphertexts can then
-    only show the shape of the output.
+    Without either it raises an error: nobody could read the result again.
     """
-    import os
-
     from stockroom.operators.privacy import CONTACT_COLUMNS, encrypt_columns
 
     if key is None:
         configured = spark.conf.get("spark.stockroom.contactKey", None)
-        key = bytes.fromhex(configured) if configured else os.urandom(32)
+        if not configured:
+            raise ValueError("set spark.stockroom.contactKey to a key of 16, 24 or 32 bytes in hexadecimal")
+        key = bytes.fromhex(configured)
     return encrypt_columns(_p(spark, source_dir).silver["customers"], CONTACT_COLUMNS, key, keep=["customer_id"])
 
 

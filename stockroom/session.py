@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,4 @@ def workspace(spark: SparkSession, name: str) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
         root = ensure_checkpoint_dir(spark).rstrip("/") + "-work"
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
