@@ -40,7 +40,7 @@ def mean_stock(daily_summary: DataFrame, as_of: dt.date) -> DataFrame:
     """(product_id, month, mean_value, mean_units): stock in all warehouses, as a mean over the days of the month.
 
     The daily summary has a row only for days with a movement. A balance stands until the
-    pair's next movement, the last one until ``as_of``.
+    pair's next movement, the last one until ``as_of``. A negative balance holds no stock.
     """
     day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     following = F.lead("day").over(Window.partitionBy("product_id", "warehouse_id").orderBy("day"))
@@ -50,8 +50,8 @@ def mean_stock(daily_summary: DataFrame, as_of: dt.date) -> DataFrame:
                                                         F.expr("interval 1 month")))))
     days = F.date_diff(F.least("end", F.last_day("month")), F.greatest("day", "month")) + 1
     part = days / F.dayofmonth(F.last_day("month"))
-    return stands.groupBy("product_id", "month").agg(F.sum(F.col("total_value") * part).alias("mean_value"),
-                                                     F.sum(F.col("closing_balance") * part).alias("mean_units"))
+    return stands.groupBy("product_id", "month").agg(F.sum(F.greatest("total_value", F.lit(0)) * part).alias("mean_value"),
+                                                     F.sum(F.greatest("closing_balance", F.lit(0)) * part).alias("mean_units"))
 
 
 def cost_analysis(daily_summary: DataFrame, silver_pos: DataFrame, silver_details: DataFrame,
