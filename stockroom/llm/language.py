@@ -85,7 +85,7 @@ def learn(known: DataFrame, text_col: str = "text", lang_col: str = "lang", id_c
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["place", "n"])
 
     found = (chosen.select(F.col(text_col).cast("string"), F.col(lang_col)).mapInArrow(count, "place long, n long")
-             .groupBy("place").agg(F.sum("n").alias("n")).toPandas())  # languages times buckets at most
+             .groupBy("place").agg(F.sum("n").alias("n")).toArrow().to_pandas())  # languages times buckets at most
     counts = np.zeros(len(names) * BUCKETS)
     counts[found["place"]] = found["n"]
     counts = counts.reshape(len(names), BUCKETS)

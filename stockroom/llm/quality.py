@@ -88,7 +88,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_c
 
     counts = (marked.select("text", "good").mapInArrow(count, "bucket long, total long, good long")
               .groupBy("bucket").agg(F.sum("total").alias("total"), F.sum("good").alias("good")))
-    found = counts.toPandas()  # one row per bucket at most
+    found = counts.toArrow().to_pandas()  # one row per bucket at most
     total, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
     total[found["bucket"]], good[found["bucket"]] = found["total"], found["good"]
     expected = total * (good.sum() / max(total.sum(), 1))

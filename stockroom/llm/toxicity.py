@@ -157,7 +157,7 @@ def _mined(sample: DataFrame, machine: Machine) -> pd.DataFrame:
                          pa.array(values[0] if values else np.zeros(len(at))), pa.array(cut, pa.binary())],
                         names=["toxic", "rank", "top", "stretch"])
 
-    mined = sample.mapInArrow(mine, "toxic int, rank int, top double, stretch binary").toPandas()
+    mined = sample.mapInArrow(mine, "toxic int, rank int, top double, stretch binary").toArrow().to_pandas()
     mined["stretch"] = mined["stretch"].map(bytes)
     return mined.sort_values(["toxic", "rank", "top", "stretch"], ignore_index=True)
 
@@ -187,7 +187,7 @@ def _first_guess(sample: DataFrame, toxic: int, clean: int) -> Machine:
                                          names=["code", "toxic", "clean"])
 
     found = (sample.mapInArrow(count, "code long, toxic long, clean long").groupBy("code")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1").toPandas())
+             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1").toArrow().to_pandas())
     weights = np.zeros(1 << BITS, dtype=np.float32)
     # The prior grows with the sample, so that what a few texts share by chance says little.
     share = (found["toxic"] + 0.5) / (toxic + 1), (found["clean"] + 0.5) / (clean + 1)
@@ -222,13 +222,18 @@ def _train(toxic: list[bytes], clean: list[bytes]) -> np.ndarray:
     values, vectors = np.linalg.eigh(kernel[chosen].astype(np.float64))
     good = values > 1e-3
     root = vectors[:, good] / np.sqrt(values[good])
-    x = np.hstack([kernel @ root, np.ones((len(codes), 1))])
+    x = np.hstack([kernel @ root.astype(np.float32), np.ones((len(codes), 1), dtype=np.float32)])
+    del kernel
     cost = 10.0 * np.where(label > 0, len(clean) / max(len(toxic), 1), 1.0)
     w = np.zeros(x.shape[1])
     for _ in range(30):  # Newton's method for the squared hinge loss
-        inside = label * (x @ w) < 1
-        a, c = x[inside], cost[inside]
-        new = np.linalg.solve(np.eye(len(w)) + (a * c[:, None]).T @ a, a.T @ (c * label[inside]))
+        inside = np.flatnonzero(label * (x @ w) < 1)
+        curve, slope = np.eye(len(w)), np.zeros(len(w))
+        for rows in np.array_split(inside, len(inside) // 4096 + 1):  # in parts, to keep the driver small
+            a = x[rows].astype(np.float64)
+            curve += (a * cost[rows, None]).T @ a
+            slope += a.T @ (cost[rows] * label[rows])
+        new = np.linalg.solve(curve, slope)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
