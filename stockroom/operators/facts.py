@@ -44,9 +44,9 @@ def movement_type(c: str) -> F.Column:
     return expr.otherwise("OTHER")
 
 
-def sales_fact(silver_details: DataFrame, silver_orders: DataFrame, product_dim: DataFrame,
-               customer_dim: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
-    """One row per valid order line with keys, default price, 10% tax and a gapless ``sales_id``."""
+def sales_lines(silver_details: DataFrame, silver_orders: DataFrame, product_dim: DataFrame,
+                customer_dim: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
+    """One row per valid order line with keys, default price and 10% tax; what reports add up."""
     lines = silver_details.filter(F.col("quantity_ordered") > 0).select(
         "order_detail_id", "order_id", "product_id", "warehouse_id", "quantity_ordered", "unit_price", "load_date"
     )
@@ -60,7 +60,7 @@ def sales_fact(silver_details: DataFrame, silver_orders: DataFrame, product_dim:
     )
     price = F.coalesce(F.col("unit_price"), F.lit(DEFAULT_UNIT_PRICE).cast("decimal(10,2)"))
     total = round_money(F.col("quantity_ordered") * price)
-    shaped = joined.select(
+    return joined.select(
         F.concat_ws("_", text("order_id"), text("order_detail_id")).alias("sales_key"),
         "order_id", "order_detail_id", "product_key", "customer_key",
         F.coalesce(F.col("warehouse_key"), F.lit(1)).cast("long").alias("warehouse_key"),
@@ -76,7 +76,11 @@ def sales_fact(silver_details: DataFrame, silver_orders: DataFrame, product_dim:
         "net_sales_amount",
         (F.col("total_sales_amount") - F.col("discount_amount") + F.col("tax_amount")).cast("decimal(15,2)"),
     )
-    numbered = gapless_ids(shaped, ["order_id", "order_detail_id"], "sales_id")
+
+
+def sales_fact(lines: DataFrame) -> DataFrame:
+    """The sales lines with a gapless ``sales_id``, which takes a sort and a stored copy of them all."""
+    numbered = gapless_ids(lines, ["order_id", "order_detail_id"], "sales_id")
     return numbered.select(
         "sales_id", "sales_key", "order_id", "order_detail_id", "product_key", "customer_key", "warehouse_key",
         "date_key", "order_date", "quantity_sold", "unit_price", "total_sales_amount", "discount_amount",

@@ -17,6 +17,7 @@ from stockroom.context import DEFAULT_AS_OF
 from stockroom.functions.columns import round_money, strip
 from stockroom.functions.keys import percent_rank, running_sum
 from stockroom.operators.facts import lowest_supplier
+from stockroom.session import ensure_checkpoint_dir
 
 Z_95 = 1.6449
 CARRYING_RATE = "0.25"
@@ -207,6 +208,8 @@ def abc_by_value(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """ABC class by cumulative share of annual usage value: A to 80%, B to 95%, C the rest."""
     s = sales.filter(F.col("order_date").between(F.lit(as_of - dt.timedelta(days=364)), F.lit(as_of)))
     per = s.groupBy("product_key").agg(F.sum("net_sales_amount").cast("decimal(25,2)").alias("annual_usage_value"))
+    ensure_checkpoint_dir(sales.sparkSession)
+    per = per.checkpoint()  # one row per product, read more than once below
     total = _one_row_total(per, F.sum("annual_usage_value"), "_total")
     cum_rows = running_sum(per, [F.col("annual_usage_value").desc(), F.col("product_key").asc()],
                            "annual_usage_value", "_cum")

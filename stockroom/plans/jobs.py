@@ -124,8 +124,10 @@ GOLD_PARTITIONS: dict[str, list[str]] = {
 def gold_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Write every Gold table in order (dimensions, facts, summaries), each read back before its dependants.
 
-    Returns one audit row per table with the rows written.
+    Silver is stored once under ``silver`` and read from there. Rows that the facts leave out are in
+    ``fact_errors``, which holds those of the latest refresh. Returns one audit row per table with the rows written.
     """
+    ctx = ctx or RunContext()
     written: dict[str, int] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
@@ -137,9 +139,15 @@ def gold_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunCon
         # Partition columns come back last and with inferred types; restore order and types.
         return stored.select(*[F.col(c).cast(t).alias(c) for c, t in df.dtypes])
 
-    p = Pipeline(spark, source_dir, ctx, gold_hook=store)
+    def store_silver(entity: str, res: SilverResult) -> DataFrame:
+        write_table(res.valid, f"{out_dir}/silver/{entity}")
+        return read_table(spark, f"{out_dir}/silver/{entity}")
+
+    p = Pipeline(spark, source_dir, ctx, silver_hook=store_silver, gold_hook=store)
     for name in GOLD_ORDER:
         p.gold(name)
+    write_table(p.fact_errors().withColumns({"run_id": F.lit(ctx.run_id), "error_timestamp": F.lit(ctx.run_ts)}),
+                f"{out_dir}/fact_errors")
     rows = [(name, written[name], "SUCCESS") for name in GOLD_ORDER]
     _append_audit(spark, out_dir, rows, "target_table string, records_written long, pipeline_status string")
     return _rows(spark, rows, "target_table string, records_written long, pipeline_status string")

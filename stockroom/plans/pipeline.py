@@ -44,6 +44,8 @@ class Pipeline:
         self.silver = SilverLayer(self.raw, self.ctx.as_of, materialize=silver_hook)
         self.gold_hook = gold_hook
         self._gold: dict[str, DataFrame] = {}
+        self._sales_lines: DataFrame | None = None
+        self._movement_errors: DataFrame | None = None
 
     @property
     def as_of(self) -> dt.date:
@@ -67,6 +69,24 @@ class Pipeline:
                 self.silver["stock_movements"], self.gold("product_dim"), self.gold("warehouse_dim"))
         return self._gold["stock_movement_fact"]
 
+    def sales(self) -> DataFrame:
+        """Sales lines to add up: the stored fact where tables are written, else the lines before numbering."""
+        if self.gold_hook is not None:
+            return self.gold("sales_fact")
+        if self._sales_lines is None:
+            self._sales_lines = self._build_sales_lines()
+        return self._sales_lines
+
+    def _build_sales_lines(self) -> DataFrame:
+        s = self.silver
+        return FX.sales_lines(s["order_details"], s["customer_orders"], self.gold("product_dim"),
+                              self.gold("customer_dim"), self.gold("warehouse_dim"))
+
+    def fact_errors(self) -> DataFrame:
+        """One error row for each Silver row that the stock and sales facts leave out."""
+        self.gold("inventory_movement_fact")
+        return self._movement_errors.unionByName(FX.dropped_sales_lines(self.silver["order_details"], self.sales()))
+
     def _build_gold(self, name: str) -> DataFrame:
         s = self.silver
         g = self.gold
@@ -82,20 +102,21 @@ class Pipeline:
         if name == "date_dim":
             return D.date_dim(s["customer_orders"], "order_date")
         if name == "inventory_movement_fact":
-            return FX.inventory_movement_fact(s["inventory"], g("product_dim"), g("warehouse_dim"),
-                                              s["suppliers"], g("supplier_dim")).rows
+            made = FX.inventory_movement_fact(s["inventory"], g("product_dim"), g("warehouse_dim"),
+                                              s["suppliers"], g("supplier_dim"))
+            self._movement_errors = made.errors
+            return made.rows
         if name == "sales_fact":
-            return FX.sales_fact(s["order_details"], s["customer_orders"], g("product_dim"), g("customer_dim"),
-                                 g("warehouse_dim"))
+            return FX.sales_fact(self._build_sales_lines())
         if name == "returns_fact":
-            return FX.returns_fact(s["order_returns"], g("sales_fact"))
+            return FX.returns_fact(s["order_returns"], self.sales())
         if name == "purchase_order_fact":
             return FX.purchase_order_fact(s["purchase_orders"], g("supplier_dim"), g("product_dim"),
                                           g("warehouse_dim"))
         if name == "daily_inventory_summary":
             return S.daily_inventory_summary(self.movement_fact())
         if name == "monthly_sales_summary":
-            return S.monthly_sales_summary(g("sales_fact"))
+            return S.monthly_sales_summary(self.sales())
         if name == "monthly_inventory_summary":
             return S.monthly_inventory_summary(self.raw["inventory"], a)
         if name == "daily_order_summary":

@@ -117,7 +117,7 @@ def history_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return RP.reconcile_sales(p["sales_fact"], p["monthly_sales_summary"])
+    return RP.reconcile_sales(p.sales(), p["monthly_sales_summary"])
 
 
 def pair_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,12 +141,12 @@ def safety_stock(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return RP.revenue_by_region(p["sales_fact"], p["customer_dim"], p.silver["customers"])
+    return RP.revenue_by_region(p.sales(), p["customer_dim"], p.silver["customers"])
 
 
 def order_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return RP.order_cadence(p.silver["customer_orders"], p["sales_fact"], p["customer_dim"])
+    return RP.order_cadence(p.silver["customer_orders"], p.sales(), p["customer_dim"])
 
 
 def reorder_points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def abc_by_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def abc_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return RP.abc_by_value(p["sales_fact"], p.as_of)
+    return RP.abc_by_value(p.sales(), p.as_of)
 
 
 def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def classify_movers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return RP.category_turnover(p["sales_fact"], p["product_dim"], p.silver["inventory"])
+    return RP.category_turnover(p.sales(), p["product_dim"], p.silver["inventory"])
 
 
 def stock_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +321,7 @@ def quality_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
     facts = {"stock_movement_fact": p.movement_fact(), "purchase_order_fact": p["purchase_order_fact"],
-             "sales_fact": p["sales_fact"]}
+             "sales_fact": p.sales()}
     dims = {d: p[d] for d in ["product_dim", "warehouse_dim", "supplier_dim", "customer_dim"]}
     return QA.orphan_counts(facts, dims)
 

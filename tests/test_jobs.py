@@ -106,3 +106,19 @@ def test_schema_evolving_append(spark, tmp_path):
         "id", "cast(price as decimal(10,2)) price"), path, declared)
     assert out.columns == ["id", "price"]
     assert sorted((r.id, None if r.price is None else float(r.price)) for r in out.collect()) == [(1, None), (2, 3.5)]
+
+
+def test_gold_refresh_lays_out_tables_and_logs_dropped_lines(spark, small_dir, tmp_path):
+    out = str(tmp_path / "gold")
+    first = {r.target_table: r.records_written for r in jobs.gold_refresh(spark, small_dir, out).collect()}
+    assert any((tmp_path / "gold" / "monthly_inventory_summary").glob("inventory_month=*"))
+    assert any((tmp_path / "gold" / "daily_inventory_summary").glob("month=*"))
+    errors = spark.read.parquet(f"{out}/fact_errors")
+    lines = spark.read.parquet(f"{out}/silver/order_details").count()
+    dropped = errors.where("source_table = 'sales_fact'").count()
+    assert first["sales_fact"] + dropped == lines
+    assert errors.where("error_timestamp is null or run_id is null").count() == 0
+    before = errors.drop("run_id", "error_timestamp").collect()
+    second = {r.target_table: r.records_written for r in jobs.gold_refresh(spark, small_dir, out).collect()}
+    after = spark.read.parquet(f"{out}/fact_errors").drop("run_id", "error_timestamp").collect()
+    assert second == first and sorted(map(str, after)) == sorted(map(str, before))
