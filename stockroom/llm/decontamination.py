@@ -1,10 +1,10 @@
 """Benchmark decontamination: find passages of test items in documents, also edited ones.
 
-Each test item is known by a few of its word n-grams: of every two neighbouring ones, the
-one that fewest documents contain. Where such a rare n-gram occurs in a document, the words
+Every run of three words of a test item is a seed. Where one occurs in a document, the words
 around it are aligned with the item by Smith-Waterman, which allows for replaced, added and
 left-out words. The alignment score, as a share of what an unchanged copy would reach,
-decides. Seeds have three words because an edit every few words leaves no longer run whole.
+decides. All runs are seeds because an edit every few words leaves only some of them whole,
+and which ones isn't known beforehand. A copy without three unchanged words in a row isn't found.
 
 Words are runs of letters and digits without regard to the case of A-Z. Null and empty
 documents match nothing, nor do items with fewer words than a seed. Repeated rows match alike.
@@ -13,7 +13,7 @@ documents match nothing, nor do items with fewer words than a seed. Repeated row
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from stockroom.llm.text_arrays import Texts, annotate, fresh_name, spans, text_slices, window_hashes
 
 SEED_WORDS = 3
-SPREAD = 2  # of so many neighbouring n-grams of an item, the rarest is a seed
 MATCH, MISMATCH, GAP = 2.0, -1.0, -1.0
 PASSAGE_WORDS = 30  # of a longer item, a copied passage of this length counts as much as the whole
 MIN_SIMILARITY = 0.5
@@ -80,39 +79,6 @@ class Items:
         self.place, self.gram = window_hashes(words, owner, SEED_WORDS)
         self.owner = owner[self.place]
 
-    def rare(self, frequency: dict[int, int]) -> np.ndarray:
-        """Index of the n-grams that are seeds, given how many documents contain each n-gram."""
-        often = np.array([frequency.get(g, 0) for g in self.gram.tolist()], dtype=np.int64)
-        inside = self.place - self.bounds[self.owner]
-        # Sorted by item, stretch of the item and frequency: the first of each stretch is its rarest.
-        order = np.lexsort((inside, often, inside // SPREAD, self.owner))
-        stretch = np.stack([self.owner[order], inside[order] // SPREAD])
-        first = np.ones(len(order), dtype=bool)
-        first[1:] = (stretch[:, 1:] != stretch[:, :-1]).any(axis=0)
-        return order[first]
-
-
-def document_frequency(docs: DataFrame, grams: np.ndarray, text_col: str) -> dict[int, int]:
-    """How many documents contain each of ``grams`` (distinct, ascending). All texts are read."""
-    seeds = Seeds(grams)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(grams), dtype=np.int64)
-        for batch in batches:
-            for _, _, texts in text_slices(batch.column(0)):
-                words, owner = word_hashes(texts)
-                first, gram = window_hashes(words, owner, SEED_WORDS)
-                at, which = seeds.find(gram)
-                once = np.unique(owner[first[at]].astype(np.int64) * len(grams) + which)
-                total += np.bincount(once % max(len(grams), 1), minlength=len(grams))
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["gram", "docs"])
-
-    counts = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, docs long")
-    # One row per n-gram of the block at most.
-    found = counts.groupBy("gram").agg(F.sum("docs").alias("docs")).collect()
-    return {int(grams[r["gram"]]): r["docs"] for r in found}
-
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment of two word sequences: score, and first and last aligned place in ``words``."""
@@ -169,8 +135,13 @@ def find_items(texts: Texts, items: Items, seeds: Seeds, seed_places: np.ndarray
         d, i, n = int(text[head]), int(item[head]), int(length[head])
         lo = max(int(text_lo[d]), int(shift[head]) - n // 2)
         hi = min(int(text_lo[d + 1]), int(shift[tail]) + n + n // 2)
-        score, a, b = align(items.words[items.bounds[i]:items.bounds[i + 1]], words[lo:hi])
-        similarity = min(1.0, score / (MATCH * min(n, PASSAGE_WORDS)))
+        wanted, near = items.words[items.bounds[i]:items.bounds[i + 1]], words[lo:hi]
+        whole = MATCH * min(n, PASSAGE_WORDS)
+        # No alignment scores more than a match for every word of the item that occurs here.
+        if MATCH * np.isin(wanted, near).sum() / whole < min_similarity:
+            continue
+        score, a, b = align(wanted, near)
+        similarity = min(1.0, score / whole)
         if similarity >= min_similarity and similarity > best.get((d, i), (0.0,))[0]:
             best[d, i] = (similarity, lo + a - int(text_lo[d]), lo + b - int(text_lo[d]))
     for (d, i), (similarity, a, b) in best.items():
@@ -191,13 +162,12 @@ def _blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[li
 def _searched(docs: DataFrame, texts: list, text_col: str, carry: Sequence[str], out: str,
               min_similarity: float) -> DataFrame:
     items = Items(texts)
-    chosen = items.rare(document_frequency(docs, np.unique(items.gram), text_col))
-    chosen = chosen[np.argsort(items.gram[chosen], kind="stable")]
-    hashes, bounds = np.unique(items.gram[chosen], return_index=True)
-    bounds = np.append(bounds, len(chosen))
+    places = np.argsort(items.gram, kind="stable")
+    hashes, bounds = np.unique(items.gram[places], return_index=True)
+    bounds = np.append(bounds, len(places))
     seeds = Seeds(hashes)
     return annotate(docs, text_col, carry, out, MATCHES, lambda t: {
-        "found": pa.array(find_items(t, items, seeds, chosen, bounds, min_similarity), pa.list_(_FOUND))})
+        "found": pa.array(find_items(t, items, seeds, places, bounds, min_similarity), pa.list_(_FOUND))})
 
 
 def matches(docs: DataFrame, items: DataFrame, text_col: str = "text", id_col: str = "doc_id",

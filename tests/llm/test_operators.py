@@ -164,6 +164,19 @@ def test_whole_and_edited_items_are_found(spark):
     assert decontamination.matches(docs, bench.limit(0)).count() == 0
 
 
+def test_items_are_found_wherever_the_edits_fall(spark):
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(3000)]
+    items = [pick.choices(words, k=pick.randint(20, 40)) for _ in range(20)]
+    rows = [(4 * k + at, " ".join(pick.choices(words, k=30) + ["new" if j % 4 == at else w for j, w in enumerate(item)]))
+            for k, item in enumerate(items) for at in range(4)]
+    rows += [(1000 + k, " ".join(item)) for k, item in enumerate(items)]  # whole copies elsewhere
+    found = decontamination.matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string"))
+    want = {(i, i // 4) for i in range(80)} | {(1000 + k, k) for k in range(20)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.balance(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.copies <= 2 for r in rows)
