@@ -7,6 +7,8 @@ only the raw tables and columns its plan needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.functions.columns import mask_email, mask_name
@@ -427,45 +429,45 @@ def forecast_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Load audits and error logs -----------------------------------------------------------------------------------
 
-# Tables whose landing batches the operational reports audit.
-AUDITED_TABLES = ["products", "order_details"]
+# Tables whose landing batches the run and error reports sum up.
+REPORTED_TABLES = ["products", "order_details"]
 
 
-def _flagged(p: Pipeline, tables: list[str]) -> dict[str, DataFrame]:
+def _flagged(p: Pipeline, tables: Sequence[str]) -> dict[str, DataFrame]:
     return {t: row_violations(t, p.raw[t], {par: p.silver[par] for _, par in PARENTS.get(t, [])}, p.as_of)
             for t in tables}
 
 
-def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One audit row per landing batch of the audited tables."""
+def load_audit(spark: SparkSession, source_dir: str, tables: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """One audit row per landing batch of each table."""
     from stockroom.operators.audit import batch_audit
 
-    return batch_audit(_flagged(_p(spark, source_dir), AUDITED_TABLES))
+    return batch_audit(_flagged(_p(spark, source_dir), tables))
 
 
-def error_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Error-log rows of the audited tables, with their resolution."""
+def error_events(spark: SparkSession, source_dir: str, tables: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """Error-log rows of each table, with their resolution."""
     from stockroom.operators.audit import error_events as run
 
-    return run(_flagged(_p(spark, source_dir), AUDITED_TABLES))
+    return run(_flagged(_p(spark, source_dir), tables))
 
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.operators.audit import run_summary as run
 
-    return run(load_audit(spark, source_dir), _p(spark, source_dir).as_of)
+    return run(load_audit(spark, source_dir, REPORTED_TABLES), _p(spark, source_dir).as_of)
 
 
 def process_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.operators.audit import process_durations as run
 
-    return run(load_audit(spark, source_dir), _p(spark, source_dir).as_of)
+    return run(load_audit(spark, source_dir, REPORTED_TABLES), _p(spark, source_dir).as_of)
 
 
 def run_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.operators.audit import run_alerts as run
 
-    return run(load_audit(spark, source_dir))
+    return run(load_audit(spark, source_dir, REPORTED_TABLES))
 
 
 def error_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,13 +480,13 @@ def error_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def error_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.operators.audit import error_trend as run
 
-    return run(error_events(spark, source_dir), _p(spark, source_dir).as_of)
+    return run(error_events(spark, source_dir, REPORTED_TABLES), _p(spark, source_dir).as_of)
 
 
 def resolution_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.operators.audit import resolution_stats as run
 
-    return run(error_events(spark, source_dir), _p(spark, source_dir).as_of)
+    return run(error_events(spark, source_dir, REPORTED_TABLES), _p(spark, source_dir).as_of)
 
 
 # Quality checks over raw tables -------------------------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.columns import EMAIL_PATTERN
 from stockroom.operators import audit, costs, dimensions, privacy, reports, statistics
 from stockroom.plans import jobs, queries
+from stockroom.schemas import LOAD_ORDER
 
 
 def test_bronze_loads_all_but_an_unreadable_table(spark, small_dir, tmp_path):
@@ -94,3 +96,13 @@ def test_contacts_need_a_key_and_come_back_with_it(spark, small_dir):
     assert privacy.decrypt_columns(hidden, ["email"], key, ["customer_id"]).collect() == rows.collect()
     with pytest.raises(Exception, match="AES"):
         privacy.decrypt_columns(hidden, ["email"], b"w" * 32, ["customer_id"]).collect()
+
+
+def test_audit_and_error_log_cover_every_table(spark, small_dir):
+    read, rejected = Counter(), Counter()
+    for row in queries.load_audit(spark, small_dir).collect():
+        read[row.source_table] += row.records_read
+        rejected[row.source_table] += row.records_rejected
+    assert read == {t: spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in LOAD_ORDER}
+    logged = queries.error_events(spark, small_dir).groupBy("source_table").count().collect()
+    assert {r["source_table"]: r["count"] for r in logged} == {t: n for t, n in rejected.items() if n}
