@@ -7,9 +7,9 @@ left still has menus or notices that differ from page to page; these are known b
 elements they stand in. Lines inside an article element are compared like others but stay,
 because neighbouring articles may quote the same passage.
 
-A null or empty page gives an empty text. A null URL counts as an empty one. A page that
-equals its neighbour throughout is a copy and loses nothing to it. Repeated rows are pages
-like others.
+A null or empty page gives an empty text. A null URL counts as an empty one. Neighbours with
+the same lines are copies: all of them are compared with the nearest page of the host that
+differs, the one before them if there is one. Repeated rows are pages like others.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
+from itertools import islice
 from math import isqrt
 from typing import NamedTuple
 
@@ -24,6 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from stockroom.session import ensure_checkpoint_dir
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
                  r"""|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.S)
@@ -47,7 +52,7 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
-STRETCH_PAGES = 500  # pages that a task gets at least
+HASH_BYTES = 8  # of a line, for comparing pages
 
 
 class Line(NamedTuple):
@@ -146,57 +151,143 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return shared
 
 
-def main_text(page: list[Line], neighbours: list[list[Line]]) -> str:
-    """The page's text without the lines it shares with the first neighbour that isn't a copy of it."""
-    own = [x.text for x in page]
-    other = next((n for n in neighbours if [x.text for x in n] != own), [])
-    shared = common_lines(own, [x.text for x in other])
-    left = [x for i, x in enumerate(page) if (i not in shared or x.article) and not x.around]
-    if any(x.article for x in left):
-        left = [x for x in left if x.article]
-    return " ".join(x.text for x in left)
+def line_hashes(lines: list[Line]) -> bytes:
+    """The hashes of all lines, end to end."""
+    return b"".join(blake2b(x.text.encode(), digest_size=HASH_BYTES).digest() for x in lines)
+
+
+def candidates(lines: list[Line]) -> tuple[list[int], list[str]]:
+    """Places and texts of the lines that may be main text. Those of an article are sure, and their place is -1."""
+    article = [x.text for x in lines if x.article and not x.around]
+    if article:
+        return [-1] * len(article), article
+    left = [(i, x.text) for i, x in enumerate(lines) if not x.around]
+    return [i for i, _ in left], [t for _, t in left]
+
+
+def shared_lines(page: bytes, other: bytes | None) -> set[int]:
+    """Places of the lines of a page that another one has too, both given by their line hashes."""
+    a, b = ([x[i:i + HASH_BYTES] for i in range(0, len(x), HASH_BYTES)] for x in (page, other or b""))
+    return common_lines(a, b)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Neighbouring pages of one host with the same lines, as far as they lie in this task."""
+    held: list[dict] = []
+    for batch in batches:
+        for k in range(0, batch.num_rows, 500):
+            for row in batch.slice(k, 500).to_pylist():
+                if held and (row["host"], row["lines"]) != (held[0]["host"], held[0]["lines"]):
+                    yield held
+                    held = []
+                if held:  # copies share their texts, so a long run needs little memory
+                    row |= {c: held[-1][c] for c in ("host", "lines", "places", "texts") if row[c] == held[-1][c]}
+                held.append(row)
+    if held:
+        yield held
+
+
+def outer_neighbours(edges: list[tuple[int, str, bytes]]) -> dict[int, tuple[bytes | None, bytes | None]]:
+    """For each task, the nearest differing page of the host before its first page and after its last one.
+
+    ``edges`` has task, host and line hashes of the first two and the last two runs of each task, in order.
+    """
+    def nearest(pages: list[tuple[int, str, bytes]]) -> dict[int, bytes | None]:
+        found: dict[int, bytes | None] = {}
+        other = last = None  # the latest page, and the latest that differs from it
+        for part, *page in pages:
+            if page != last:
+                other, last = last, page
+            found.setdefault(part, other[1] if other and other[0] == page[0] else None)
+        return found
+
+    before, after = nearest(edges), nearest(edges[::-1])
+    return {part: (before[part], after[part]) for part in before}
 
 
 def extract(pages: DataFrame, html_col: str = "html", url_col: str = "url", id_col: str = "page_id") -> DataFrame:
     """Id, URL, ``text`` and ``n_chars`` of every page.
 
     Pages are range-partitioned by host and path, so a host with very many pages is spread
-    over tasks, each with a stretch of neighbours. Only within a stretch are pages compared:
-    a page at its edge has one neighbour instead of two, or none where its host's other
-    pages all lie in the next stretch.
+    over tasks, each with a stretch of neighbours. The pages at the borders of the stretches
+    are handed on as line hashes, so the result doesn't depend on where the borders lie.
     """
+    spark = pages.sparkSession
+    ensure_checkpoint_dir(spark)
     url = F.coalesce(F.col(url_col), F.lit(""))
     pattern = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)([^?#]*)"
     placed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                           F.lower(F.regexp_extract(url, pattern, 1)).alias("host"),
                           F.regexp_extract(url, pattern, 2).alias("path"))
     order = ["host", "path", "url", "id"]
-    most = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    number = min(most, 1 + pages.count() // STRETCH_PAGES)
-    sorted_ = placed.repartitionByRange(number, *order).sortWithinPartitions(*order)
-    schema = T.StructType([T.StructField("id", pages.schema[id_col].dataType), T.StructField("url", T.StringType()),
-                           T.StructField("text", T.StringType())])
-
-    def texts(batch: pa.RecordBatch, before: tuple | None, after: tuple | None) -> list[str]:
-        hosts = [before and before[0], *batch.column(3).to_pylist(), after and after[0]]
-        lines = [before and before[1], *(page_lines(p.as_py()) for p in batch.column(2)), after and after[1]]
-        return [main_text(lines[i], [lines[k] for k in (i - 1, i + 1) if hosts[k] == hosts[i]])
-                for i in range(1, len(lines) - 1)]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, held = None, None
-        pieces = (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500))
-        for batch in pieces:
-            if held is not None:
-                after = (batch.column(3)[0].as_py(), page_lines(batch.column(2)[0].as_py()))
-                yield pa.RecordBatch.from_arrays([held.column(0), held.column(1), pa.array(texts(held, before, after),
-                                                                                           pa.string())], names=schema.names)
-                before = (held.column(3)[-1].as_py(), page_lines(held.column(2)[-1].as_py()))
-            held = batch
-        if held is not None:
-            yield pa.RecordBatch.from_arrays([held.column(0), held.column(1),
-                                              pa.array(texts(held, before, None), pa.string())], names=schema.names)
-
-    made = sorted_.mapInArrow(run, schema)
+    number = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_ = placed.repartitionByRange(number, *order).sortWithinPartitions(*order, F.xxhash64("html"))
+    page_id = T.StructField("id", pages.schema[id_col].dataType)
+    parsed = T.StructType([page_id, T.StructField("url", T.StringType()), T.StructField("host", T.StringType()),
+                           T.StructField("lines", T.BinaryType()), T.StructField("places", T.ArrayType(T.IntegerType())),
+                           T.StructField("texts", T.ArrayType(T.StringType()))])
+    parsed_arrow = to_arrow_schema(parsed)
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
+            made = [page_lines(p.as_py()) for p in batch.column(2)]
+            kept = [candidates(x) for x in made]
+            columns = [map(line_hashes, made), (p for p, _ in kept), (t for _, t in kept)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), batch.column(3),
+                 *(pa.array(list(c), f.type) for c, f in zip(columns, list(parsed_arrow)[3:], strict=True))],
+                names=parsed.names)
+
+    # Kept, so that both passes see the same stretches in the same tasks.
+    fixed = sorted_.mapInArrow(parse, parsed).checkpoint().withColumn("part", F.spark_partition_id())
+    edge = T.StructType([T.StructField("part", T.IntegerType()), parsed["host"], parsed["lines"]])
+    edge_arrow = to_arrow_schema(edge)
+
+    def ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first two and the last two runs of a task."""
+        found: list[dict] = []
+        last = None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if (row["host"], row["lines"]) != last:
+                    last = row["host"], row["lines"]
+                    if len(found) == 4:
+                        del found[2]
+                    found.append(row)
+        if found:
+            yield pa.RecordBatch.from_pylist(found, edge_arrow)
+
+    # Four rows per task at most, without texts.
+    known = fixed.select("part", "host", "lines").mapInArrow(ends, edge).collect()
+    outer = outer_neighbours([(r["part"], r["host"], bytes(r["lines"])) for r in sorted(known, key=lambda r: r["part"])])
+    result = T.StructType([page_id, T.StructField("url", T.StringType()), T.StructField("text", T.StringType())])
+    result_arrow = to_arrow_schema(result)
+
+    def text_rows(run: list[dict], other: bytes | None) -> Iterator[dict]:
+        unsure = any(p >= 0 for row in run for p in row["places"][:1])
+        shared = shared_lines(run[0]["lines"], other) if unsure else set()
+        for row in run:
+            text = " ".join(t for p, t in zip(row["places"], row["texts"], strict=True) if p not in shared)
+            yield {"id": row["id"], "url": row["url"], "text": text}
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        run, before = None, None
+        for following in _runs(batches):
+            same_host = run is not None and run[0]["host"] == following[0]["host"]
+            if run is None:
+                before = outer[following[0]["part"]][0]
+            else:
+                yield from text_rows(run, before if before is not None else following[0]["lines"] if same_host else None)
+                before = run[0]["lines"] if same_host else None
+            run = following
+        if run is not None:
+            yield from text_rows(run, before if before is not None else outer[run[0]["part"]][1])
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = compared(batches)
+        while some := list(islice(rows, 500)):
+            yield pa.RecordBatch.from_pylist(some, result_arrow)
+
+    made = fixed.mapInArrow(work, result)
     return made.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                        F.length("text").cast("long").alias("n_chars"))

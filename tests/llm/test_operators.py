@@ -311,6 +311,22 @@ def test_page_text_is_what_neighbours_do_not_share(spark):
     assert texts == {i: (t, len(t)) for i, t in enumerate(want)}
 
 
+@pytest.mark.parametrize("tasks", [1, 3, 40])
+def test_copies_of_a_page_lose_the_template_in_any_task(spark, tasks):
+    page = "<body><div>Shop of Ann</div><p>Text {}</p><div>Open daily</div></body>"
+    texts = [0, 0, 0, 0, 0, 1, 2, 2, 2, 2, 2, 2, 3]
+    rows = [(100 * h + i, f"http://{h}.example/{i:02}", page.format(t)) for h in range(3) for i, t in enumerate(texts)]
+    rows += [(900 + i, f"http://z.example/{i}", page.format(0)) for i in range(5)]  # nothing to compare with
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = {100 * h + i: f"Text {t}" for h in range(3) for i, t in enumerate(texts)}
+    assert {r.page_id: r.text for r in found} == want | {900 + i: "Shop of Ann Text 0 Open daily" for i in range(5)}
+
+
 def test_empty_tables_and_clashing_columns(spark, docs, labels):
     none = docs.limit(0)
     bench = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
