@@ -62,16 +62,23 @@ class Line(NamedTuple):
 
 
 def page_lines(page: str | None) -> list[Line]:
-    """The visible lines of a page in order, with references decoded and white space made single."""
-    lines: list[Line] = []
+    """The visible lines of a page in order, with references decoded and white space made single.
+
+    A class or id doesn't mark an element that turns out to enclose an article: there it tells
+    of the layout, as in "has-sidebar". Nor does it mark a main element or the first article
+    itself. Articles within an article are comments or teasers and change nothing.
+    """
+    lines: list[tuple[str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []
-    article = around = False
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []
+    article = met = False  # inside an article, after the start of one
+    around: tuple[int, ...] = ()  # what marks this place: where the element with the class or id begins, or -1
+    layout: set[int] = set()  # those of them that enclose an article
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, article, around))
+            lines.append((text, article, around))
         parts.clear()
 
     page = page or ""
@@ -91,24 +98,34 @@ def page_lines(page: str | None) -> list[Line]:
                     end_line()
                 _, article, around = stack[depth]
                 del stack[depth:]
+        elif name in ("svg", "math") and (found[3] or found[6] or "").endswith("/"):
+            continue  # empty
         elif name in UNSEEN:
             close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif name not in VOID and name != "p":
             before = (article, around)
             attributes = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(found[3] or found[6] or "")}
-            words = {w for k in ("class", "id", "role") for w in re.split(r"[^a-z0-9]+", attributes.get(k, ""))}
+            named, role = ({w for k in keys for w in re.split(r"[^a-z0-9]+", attributes.get(k, ""))} & AROUND_WORDS
+                           for keys in (("class", "id"), ("role",)))
             roles = {attributes.get("role"), attributes.get("itemprop")}
-            # A class of the page's root says nothing about its parts.
-            marked = name in AROUND or name not in ("html", "body") and bool(words & AROUND_WORDS)
-            inside = name in ARTICLE or bool(roles & ARTICLE_WORDS)
-            if parts and (marked and not around or inside and not article):
+            main = name == "main" or bool(roles & ARTICLE_WORDS)
+            inside = main or name in ARTICLE
+            if main or inside and all(x[0] != "article" for x in stack):
+                layout.update(x for x in around if x >= 0)
+            # A class of the page's root or of its main part says nothing about what is in it.
+            whole = name in ("html", "body") or main or inside and not met
+            if name in AROUND or name not in ("html", "body") and role:
+                mark: tuple[int, ...] = (-1,)
+            else:
+                mark = (found.start(),) if named and not whole else ()
+            if parts and (mark or inside and not article):
                 end_line()
             stack.append((name, *before))
-            around, article = around or marked, article or inside
+            around, article, met = around + mark, article or inside, met or inside and not main
     parts.append(page[at:])
     end_line()
-    return lines
+    return [Line(text, sure, not layout.issuperset(marks)) for text, sure, marks in lines]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

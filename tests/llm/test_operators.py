@@ -311,6 +311,20 @@ def test_page_text_is_what_neighbours_do_not_share(spark):
     assert texts == {i: (t, len(t)) for i, t in enumerate(want)}
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='has-sidebar'><div id='search'><article><p>Own</p></article></div><nav>Home</nav></div>", "Own"),
+    ("<div class='page header-fixed'><main><p>Own</p><div class='sidebar'>Menu</div></main></div>", "Own"),
+    ("<article><p>Own</p><div class='comments'><article>Hm</article></div></article>", "Own"),
+    ("<main id='search'><article class='comments-open'>Own</article><article class='comment'>Hm</article></main>", "Own"),
+    ("<aside><article>Advert</article></aside><article>Own</article>", "Own"),
+    ("<article>Own <svg width='1'/>text<p>more <math /> here</p></article>", "Own text more here"),
+    ("<article>Own <svg width='1'><text>Logo</text></svg>text</article>", "Own text"),
+])
+def test_layout_classes_and_empty_drawings_hide_no_article(page, text):
+    _, kept = html_text.candidates(html_text.page_lines(page))
+    assert " ".join(kept) == text
+
+
 @pytest.mark.parametrize("tasks", [1, 3, 40])
 def test_copies_of_a_page_lose_the_template_in_any_task(spark, tasks):
     page = "<body><div>Shop of Ann</div><p>Text {}</p><div>Open daily</div></body>"
