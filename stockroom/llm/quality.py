@@ -27,7 +27,6 @@ BUCKETS = 1 << 16
 GRAM = 4  # bytes of an n-gram
 PRIOR = 20.0  # n-grams expected fewer times than this among trusted documents say little
 THRESHOLD = -0.35  # average log-likelihood ratio below which a document is rejected
-TRUSTED_LIMIT = 20_000  # trusted documents counted at most
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -57,40 +56,40 @@ def gram_buckets(data: np.ndarray) -> np.ndarray:
     return (code * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> DataFrame:
-    """Ids of documents labelled as good, ``limit`` at most, always the same ones for the same labels."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def gram_counts(texts: DataFrame) -> np.ndarray:
+    """How many n-grams of a column of texts fall into each bucket.
 
-
-def log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
-    """Per bucket, the smoothed log ratio of its share among trusted documents to its share among all.
-
-    All texts are counted. Each task sends one row per bucket it met, so what is
-    shuffled does not depend on the length of the texts.
+    Each task sends one row per bucket it met, so what is shuffled to add them up does
+    not depend on the length of the texts.
     """
-    # trusted holds a bounded number of ids, so it is small enough to broadcast
-    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
-        F.broadcast(trusted.select(F.col("doc_id").alias("id"), F.lit(True).alias("good"))), "id", "left")
-
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, good = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
+        total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            flags = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
-            for lo, hi, texts in text_slices(batch.column(0)):
-                bucket = gram_buckets(texts.data)
-                total += np.bincount(bucket, minlength=BUCKETS)
-                picked = np.repeat(flags[lo:hi], np.diff(texts.offsets))[:len(bucket)]
-                good += np.bincount(bucket[picked], minlength=BUCKETS)
+            for _, _, some in text_slices(batch.column(0)):
+                bucket = gram_buckets(some.data)
+                inside = np.ones(len(some.data), dtype=bool)
+                for k in range(1, GRAM):  # n-grams that reach into the next text
+                    inside[some.offsets[some.offsets >= k] - k] = False
+                total += np.bincount(bucket[inside[:len(bucket)]], minlength=BUCKETS)
         met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met]), pa.array(good[met])],
-                                         names=["bucket", "total", "good"])
-
-    counts = (marked.select("text", "good").mapInArrow(count, "bucket long, total long, good long")
-              .groupBy("bucket").agg(F.sum("total").alias("total"), F.sum("good").alias("good")))
-    found = counts.toArrow().to_pandas()  # one row per bucket at most
-    total, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    total[found["bucket"]], good[found["bucket"]] = found["total"], found["good"]
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["bucket", "n"])
+
+    # One row per bucket at most.
+    found = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    total = np.zeros(BUCKETS)
+    total[found["bucket"]] = found["n"]
+    return total
+
+
+def log_ratios(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
+    """Per bucket, the smoothed log ratio of its share among trusted documents to its share among all.
+
+    All texts are counted, and all that are labelled as good count as trusted.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    trusted = labels.where("quality = 1").select(F.col("doc_id").alias("id"))
+    total = gram_counts(texts.select("text"))
+    good = gram_counts(texts.join(trusted, "id", "left_semi").select("text"))
     expected = total * (good.sum() / max(total.sum(), 1))
     return np.log((good + PRIOR) / (expected + PRIOR)).astype(np.float32)
 
@@ -148,11 +147,11 @@ def _within(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def judge(docs: DataFrame, labels: DataFrame, text_col: str = "text", carry: Sequence[str] | None = None,
-          out: str = "quality", threshold: float = THRESHOLD, trusted_limit: int = TRUSTED_LIMIT) -> DataFrame:
+          out: str = "quality", threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with a struct column ``out`` that holds the verdict (``kept``) and all counts.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: trusted). ``carry`` names the columns
     to pass on; without it all are. A column named like ``out`` is replaced.
     """
-    ratios = log_ratios(docs, trusted_ids(labels, trusted_limit), text_col)
+    ratios = log_ratios(docs, labels, text_col)
     return annotate(docs, text_col, docs.columns if carry is None else carry, out, VERDICT, lambda t: measure(t, ratios, threshold))

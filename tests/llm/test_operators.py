@@ -77,6 +77,13 @@ def test_quality_rejects_what_trusted_texts_lack(spark):
     assert kept == set(range(400))
 
 
+def test_every_trusted_document_counts(spark):
+    rows = spark.range(25_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    judged = quality.judge(rows, rows.select("doc_id", F.lit(1).alias("quality")))
+    # Where all are trusted, no n-gram is more frequent among the trusted.
+    assert judged.where("quality.log_ratio != 0").count() == 0
+
+
 def _fingerprint(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
