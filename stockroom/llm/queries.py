@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import (chat, decontamination, html_text, language, mixing, quality, sharding, simhash, toxicity)
+from stockroom.llm import (chat, decontamination, exact_dedup, hard_negatives, html_text, language, lexical_search, mixing,
+                           quality, sharding, simhash, toxicity)
 from stockroom.session import workspace
 
 SHARDS = 40
@@ -79,3 +80,27 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract(_table(spark, sf_dir, "pages"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    path = workspace(spark, "lexical")
+    lexical_search.build_index(_table(spark, sf_dir, "documents"), path)
+    return lexical_search.search(spark, path, _table(spark, sf_dir, "benchmark"), size=10)
+
+
+def contrastive_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its nearest rows of the same label.
+
+    Every seventh row takes the next label, which stands for wrong labels in what is mined.
+    """
+    number, label = F.col("vec_id"), F.col("label")
+    rows = _table(spark, sf_dir, "embeddings").select(
+        "vec_id", F.when(number % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+        hard_negatives.whole_vectors(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine(rows, number % 100 == 0)
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, which one stays of those with the same text."""
+    return exact_dedup.find_copies(_table(spark, sf_dir, "documents"), workspace(spark, "digests"), "all")

@@ -126,7 +126,7 @@ def annotate(df: DataFrame, text_col: str, carry: Sequence[str], out: str, field
     ``fields``. A carried column named like ``out`` is left out.
     """
     kept = [c for c in carry if c.lower() != out.lower()]
-    columns = [df[c].alias(f"c{i}") for i, c in enumerate(kept)]
+    columns = [df[quoted(c)].alias(f"c{i}") for i, c in enumerate(kept)]
     schema = T.StructType([T.StructField(f"c{i}", df.schema[c].dataType) for i, c in enumerate(kept)]
                           + [T.StructField("out", fields)])
 
@@ -141,7 +141,7 @@ def annotate(df: DataFrame, text_col: str, carry: Sequence[str], out: str, field
             made = pa.StructArray.from_arrays(columns, names=fields.names)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], names=[f.name for f in schema])
 
-    made = df.select(*columns, df[text_col].cast("string").alias("text")).mapInArrow(run, schema)
+    made = df.select(*columns, df[quoted(text_col)].cast("string").alias("text")).mapInArrow(run, schema)
     return made.toDF(*kept, out)
 
 
@@ -151,3 +151,8 @@ def fresh_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark takes it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
