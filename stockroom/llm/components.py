@@ -35,12 +35,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Connect each larger neighbour of a node to the smallest of the node and its neighbours."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    # Kept, as in the next step, so that the join sees a plain table and Spark can split a node with very many links.
+    least = least.checkpoint()
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them; links run from larger to smaller."""
-    least = links.groupBy("a").agg(F.min("b").alias("low"))
+    least = links.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
     moved = links.join(least, "a")
     return (moved.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
             .union(least.select("a", F.col("low").alias("b"))).distinct())

@@ -181,7 +181,7 @@ def mix(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", source_
         weigh: Callable[[Sequence[str | None]], Sequence[float]] = weights_in_turn,
         total_share: float = TOTAL_SHARE, most: int = MAX_COPIES) -> DataFrame:
     """The mixed collection: the rows of ``docs``, each as often as :func:`balance` gives it copies."""
-    keyed, keys = with_row_key(docs, id_col, text_col)
+    keyed, keys = with_row_key(docs, id_col, text_col, source_col)
     planned = _planned(keyed, text_col, id_col, source_col, keys, weigh, total_share, most)
     counts = planned.groupBy(*keys).agg(F.count(F.lit(1)).alias("found"), F.sum("copies").alias("times"))
     return repeat_rows(keyed, keys, counts)

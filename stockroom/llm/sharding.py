@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockroom.llm.text_arrays import fresh_name, quoted
 from stockroom.session import ensure_checkpoint_dir
 
 SLOTS = 8192
@@ -97,10 +98,11 @@ def shard_rows(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id",
     spark = docs.sparkSession
     sized = docs.select(record_slot(id_col, text_col, slots).alias("slot"), record_bytes(text_col).alias("size"))
     slot_map = _next_map(spark, slot_weights(sized), path, shards)
-    held = slot_map.select(F.col("slot").alias("__slot"), F.col("shard").alias("__shard"))
+    slot, shard = fresh_name(docs, "slot"), fresh_name(docs, "held_by")
+    held = slot_map.select(F.col("slot").alias(slot), F.col("shard").alias(shard))
     # At most one row per slot.
-    joined = docs.join(F.broadcast(held), record_slot(id_col, text_col, slots) == F.col("__slot"))
-    return joined.select(*[c for c in docs.columns if c.lower() != out.lower()], F.col("__shard").alias(out))
+    joined = docs.join(F.broadcast(held), record_slot(id_col, text_col, slots) == F.col(slot))
+    return joined.select(*[F.col(quoted(c)) for c in docs.columns if c.lower() != out.lower()], F.col(shard).alias(out))
 
 
 def numbered_rows(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id", text_col: str = "text",

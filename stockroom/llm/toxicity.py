@@ -15,7 +15,7 @@ whose runs of characters speak most clearly for toxic texts, later by the stretc
 machine itself finds worst; clean texts are represented by what looks worst in them.
 
 Null and empty texts score like any text without an insult. Repeated rows score alike.
-Without toxic or without clean labels nothing is learned and every score is 0.
+Without toxic or without clean labelled texts nothing is learned and every score is 0.
 """
 
 from __future__ import annotations
@@ -253,13 +253,17 @@ def learn(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col:
     known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
              .groupBy(id_col).agg(F.max(label_col).cast("int").alias("toxic")))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    nothing = Machine(np.zeros(1 << BITS, dtype=np.float32), 1.0, 1e-3)
     if len(sizes) < 2:
-        return Machine(np.zeros(1 << BITS, dtype=np.float32), 1.0, 1e-3)
+        return nothing
     share = F.when(F.col("toxic") == 1, min(1.0, toxic_texts / sizes[1])).otherwise(min(1.0, clean_texts / sizes[0]))
     chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))
     # The chosen ids are about as many as the two limits allow, so they can be broadcast.
     sample = (docs.select(id_col, F.col(text_col).cast("string").alias("text")).where("text is not null")
               .join(F.broadcast(chosen), id_col).select("text", "toxic").persist())
+    if sample.select("toxic").distinct().count() < 2:  # labels without texts teach nothing
+        sample.unpersist()
+        return nothing
     machine = _first_guess(sample, min(toxic_texts, sizes[1]), min(clean_texts, sizes[0]))
     clean: set[bytes] = set()
     for _ in range(ROUNDS):
