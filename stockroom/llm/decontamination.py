@@ -1,10 +1,11 @@
 """Benchmark decontamination: find passages of test items in documents, also edited ones.
 
-Every run of three words of a test item is a seed. Where one occurs in a document, the words
-around it are aligned with the item by Smith-Waterman, which allows for replaced, added and
-left-out words. The alignment score, as a share of what an unchanged copy would reach,
-decides. All runs are seeds because an edit every few words leaves only some of them whole,
-and which ones isn't known beforehand. A copy without three unchanged words in a row isn't found.
+Every run of three words of a test item is a seed. A rare one, which few documents have, joins
+the passage around it to the item by itself; a common one only together with another seed in
+the same place relative to the item. Joined passages are aligned with the item by
+Smith-Waterman, which allows for replaced, added and left-out words. The alignment score, as
+a share of what an unchanged copy would reach, decides. A copy without three unchanged words
+in a row isn't found, nor one whose only such run is common.
 
 Words are runs of letters and digits without regard to the case of A-Z. Null and empty
 documents match nothing, nor do items with fewer words than a seed. Repeated rows match alike.
@@ -13,7 +14,7 @@ documents match nothing, nor do items with fewer words than a seed. Repeated row
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.llm.text_arrays import Texts, annotate, fresh_name, spans, text_slices, window_hashes
+from stockroom.llm.text_arrays import Texts, annotate, fresh_name, quoted, spans, text_slices, window_hashes
 
 SEED_WORDS = 3
+RARE_SHARE = 0.001  # of the documents that may have a rare seed, one at least
+SLIP = 2  # words by which two seeds may differ in their place relative to the item
 MATCH, MISMATCH, GAP = 2.0, -1.0, -1.0
 PASSAGE_WORDS = 30  # of a longer item, a copied passage of this length counts as much as the whole
 MIN_SIMILARITY = 0.5
@@ -105,8 +108,30 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def find_items(texts: Texts, items: Items, seeds: Seeds, seed_places: np.ndarray, seed_bounds: np.ndarray,
-               min_similarity: float) -> list[list[dict]]:
+def seed_counts(docs: DataFrame, text_col: str, seeds: Seeds) -> np.ndarray:
+    """In how many documents each seed occurs."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(seeds.hashes), dtype=np.int64)
+        for batch in batches:
+            for _, _, texts in text_slices(batch.column(0)):
+                words, owner = word_hashes(texts)
+                first, gram = window_hashes(words, owner, SEED_WORDS)
+                at, which = seeds.find(gram)
+                pairs = np.unique(which * len(texts) + owner[first[at]])
+                total += np.bincount(pairs // len(texts), minlength=len(total))
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["seed", "n"])
+
+    # One row per seed of a block of items.
+    found = docs.select(F.col(quoted(text_col)).cast("string")).mapInArrow(count, "seed long, n long").groupBy("seed").agg(
+        F.sum("n").alias("n")).toArrow().to_pandas()
+    total = np.zeros(len(seeds.hashes), dtype=np.int64)
+    total[found["seed"]] = found["n"]
+    return total
+
+
+def find_items(texts: Texts, items: Items, seeds: Seeds, rare: np.ndarray, seed_places: np.ndarray,
+               seed_bounds: np.ndarray, min_similarity: float) -> list[list[dict]]:
     """For each text, the items it contains, each with its best alignment."""
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     words, owner = word_hashes(texts)
@@ -122,13 +147,17 @@ def find_items(texts: Texts, items: Items, seeds: Seeds, seed_places: np.ndarray
     item = items.owner[place]
     shift = start - items.place[place] + items.bounds[item]  # where the item would begin in the text
     text = owner[start]
-    order = np.lexsort((shift, item, text))
-    text, item, shift = text[order], item[order], shift[order]
+    order = np.lexsort((place, shift, item, text))
+    text, item, shift, place = text[order], item[order], shift[order], place[order]
     length = items.bounds[item + 1] - items.bounds[item]
     new = np.ones(len(order), dtype=bool)
     new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (shift[1:] - shift[:-1] > length[1:] // 2)
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(order)) - 1
+    joins = np.repeat(rare[which], times)[order]
+    joins[1:] |= ~new[1:] & (shift[1:] - shift[:-1] <= SLIP) & (place[1:] != place[:-1])
+    joined = np.logical_or.reduceat(joins, heads)
+    heads, tails = heads[joined], tails[joined]
     text_lo = np.searchsorted(owner, np.arange(len(texts) + 1))
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     for head, tail in zip(heads.tolist(), tails.tolist(), strict=True):
@@ -166,8 +195,9 @@ def _searched(docs: DataFrame, texts: list, text_col: str, carry: Sequence[str],
     hashes, bounds = np.unique(items.gram[places], return_index=True)
     bounds = np.append(bounds, len(places))
     seeds = Seeds(hashes)
+    rare = seed_counts(docs, text_col, seeds) <= max(1, RARE_SHARE * docs.count())
     return annotate(docs, text_col, carry, out, MATCHES, lambda t: {
-        "found": pa.array(find_items(t, items, seeds, places, bounds, min_similarity), pa.list_(_FOUND))})
+        "found": pa.array(find_items(t, items, seeds, rare, places, bounds, min_similarity), pa.list_(_FOUND))})
 
 
 def matches(docs: DataFrame, items: DataFrame, text_col: str = "text", id_col: str = "doc_id",
