@@ -1,8 +1,8 @@
 """Quality rules: keep documents that read like a trusted collection.
 
 Every document gets the average log-likelihood ratio of its hashed byte n-grams
-between two multinomials, one counted over trusted documents and one over the whole
-collection. The average per n-gram makes long and short texts comparable, and one
+between two multinomials, one counted over a sample of trusted documents and one over the
+whole collection. The average per n-gram makes long and short texts comparable, and one
 fixed threshold decides on every document. Plain counts (words, symbols, repeated
 lines, repeated passages) come with it and reject texts that are too short or mostly
 repetition.
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.llm.text_arrays import Texts, annotate, mix, per_text, spans, text_slices, window_hashes
+from stockroom.llm.text_arrays import Texts, annotate, mix, per_text, quoted, spans, text_slices, window_hashes
 
 BUCKETS = 1 << 16
 GRAM = 4  # bytes of an n-gram
+TRUSTED_TEXTS = 20_000  # trusted documents that are counted
 PRIOR = 20.0  # n-grams expected fewer times than this among trusted documents say little
 THRESHOLD = -0.35  # average log-likelihood ratio below which a document is rejected
 
@@ -56,42 +57,54 @@ def gram_buckets(data: np.ndarray) -> np.ndarray:
     return (code * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def gram_counts(texts: DataFrame) -> np.ndarray:
-    """How many n-grams of a column of texts fall into each bucket.
+def gram_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many n-grams of ``text`` fall into each bucket, among all rows and among those that are ``trusted``.
 
     Each task sends one row per bucket it met, so what is shuffled to add them up does
     not depend on the length of the texts.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, dtype=np.int64)
+        total = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
-            for _, _, some in text_slices(batch.column(0)):
+            trusted = batch.column(1).to_numpy(zero_copy_only=False)
+            for lo, hi, some in text_slices(batch.column(0)):
                 bucket = gram_buckets(some.data)
                 inside = np.ones(len(some.data), dtype=bool)
                 for k in range(1, GRAM):  # n-grams that reach into the next text
                     inside[some.offsets[some.offsets >= k] - k] = False
-                total += np.bincount(bucket[inside[:len(bucket)]], minlength=BUCKETS)
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["bucket", "n"])
+                inside = inside[:len(bucket)]
+                total[0] += np.bincount(bucket[inside], minlength=BUCKETS)
+                if trusted[lo:hi].any():
+                    inside &= np.repeat(trusted[lo:hi], np.diff(some.offsets))[:len(bucket)]
+                    total[1] += np.bincount(bucket[inside], minlength=BUCKETS)
+        met = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(t[met]) for t in total)], names=["bucket", "n", "good"])
 
     # One row per bucket at most.
-    found = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    total = np.zeros(BUCKETS)
-    total[found["bucket"]] = found["n"]
-    return total
+    found = texts.select("text", "trusted").mapInArrow(count, "bucket long, n long, good long").groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.sum("good").alias("good")).toArrow().to_pandas()
+    total = np.zeros((2, BUCKETS))
+    total[:, found["bucket"]] = found["n"], found["good"]
+    return total[0], total[1]
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
+def log_ratios(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
+               trusted_texts: int | None = TRUSTED_TEXTS) -> np.ndarray:
     """Per bucket, the smoothed log ratio of its share among trusted documents to its share among all.
 
-    All texts are counted, and all that are labelled as good count as trusted.
+    All texts are counted. Those labelled as good are trusted, or about ``trusted_texts`` of
+    them, chosen by a hash of the id.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    trusted = labels.where("quality = 1").select(F.col("doc_id").alias("id"))
-    total = gram_counts(texts.select("text"))
-    good = gram_counts(texts.join(trusted, "id", "left_semi").select("text"))
-    expected = total * (good.sum() / max(total.sum(), 1))
-    return np.log((good + PRIOR) / (expected + PRIOR)).astype(np.float32)
+    texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("string").alias("text"))
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id")).distinct()
+    good = good.withColumn("good", F.lit(True))
+    if trusted_texts is not None:
+        share = min(1.0, trusted_texts / max(good.count(), 1))
+        # As many rows as the limit allows, so they can be broadcast and no text is moved.
+        good = F.broadcast(good.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)))
+    total, trusted = gram_counts(texts.join(good, "id", "left").withColumn("trusted", F.coalesce("good", F.lit(False))))
+    expected = total * (trusted.sum() / max(total.sum(), 1))
+    return np.log((trusted + PRIOR) / (expected + PRIOR)).astype(np.float32)
 
 
 def measure(texts: Texts, ratios: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
@@ -147,11 +160,12 @@ def _within(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def judge(docs: DataFrame, labels: DataFrame, text_col: str = "text", carry: Sequence[str] | None = None,
-          out: str = "quality", threshold: float = THRESHOLD) -> DataFrame:
+          out: str = "quality", threshold: float = THRESHOLD, trusted_texts: int | None = TRUSTED_TEXTS) -> DataFrame:
     """``docs`` with a struct column ``out`` that holds the verdict (``kept``) and all counts.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: trusted). ``carry`` names the columns
-    to pass on; without it all are. A column named like ``out`` is replaced.
+    to pass on; without it all are. A column named like ``out`` is replaced. About
+    ``trusted_texts`` trusted documents are counted, or all of them if it is None.
     """
-    ratios = log_ratios(docs, labels, text_col)
+    ratios = log_ratios(docs, labels, text_col, trusted_texts=trusted_texts)
     return annotate(docs, text_col, docs.columns if carry is None else carry, out, VERDICT, lambda t: measure(t, ratios, threshold))
