@@ -4,8 +4,9 @@ Pages of a host are sorted by URL path, so pages made from one template come to
 to each other. The text lines of two neighbours are aligned by their longest common
 subsequence, and lines that both have are taken for the template's and deleted. What is
 left still has menus or notices that differ from page to page; these are known by the
-elements they stand in. Lines inside an article element are compared like others but stay,
-because neighbouring articles may quote the same passage.
+elements they stand in. A shared line with the page's own lines before and after it in the
+same element is a passage that both pages quote, and stays. So do lines inside an article
+element.
 
 A null or empty page gives an empty text. A null URL counts as an empty one. Neighbours with
 the same lines are copies: all of them are compared with the nearest page of the host that
@@ -16,9 +17,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
-from itertools import islice
+from itertools import compress, groupby, islice
 from math import isqrt
 from typing import NamedTuple
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stockroom.session import ensure_checkpoint_dir
+from stockroom.llm.text_arrays import quoted
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
                  r"""|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.S)
@@ -53,12 +55,25 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 HASH_BYTES = 8  # of a line, for comparing pages
+STRETCHES = 4  # of neighbouring pages, for each shuffle partition
 
 
 class Line(NamedTuple):
     text: str
     article: bool  # inside an article element
     around: bool  # inside a menu, footer, advert or the like
+    parent: int  # where the element that holds the line begins; paragraphs don't count
+
+
+def attributes_of(given: str) -> dict[str, str]:
+    """The attributes that matter here, from what stands in a tag."""
+    return {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(given)}
+
+
+def marks_of(given: str, keys: tuple[str, ...]) -> set[str]:
+    """The words in some attributes of a tag."""
+    attributes = attributes_of(given) if given else {}
+    return {w for k in keys for w in re.split(r"[^a-z0-9]+", attributes.get(k, ""))}
 
 
 def page_lines(page: str | None) -> list[Line]:
@@ -66,19 +81,23 @@ def page_lines(page: str | None) -> list[Line]:
 
     A class or id doesn't mark an element that turns out to enclose an article: there it tells
     of the layout, as in "has-sidebar". Nor does it mark a main element or the first article
-    itself. Articles within an article are comments or teasers and change nothing.
+    itself. Articles within an article are comments or teasers and change nothing. A form marks
+    nothing either if it encloses an article or most of the page.
     """
-    lines: list[tuple[str, bool, tuple[int, ...]]] = []
+    lines: list[tuple[str, bool, tuple[int, ...], int]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, tuple[int, ...]]] = []
     article = met = False  # inside an article, after the start of one
     around: tuple[int, ...] = ()  # what marks this place: where the element with the class or id begins, or -1
     layout: set[int] = set()  # those of them that enclose an article
+    forms: set[int] = set()  # those of them that are forms
+    opened: list[int] = []  # where each element of the stack begins
+    paragraph: tuple[int, ...] = ()  # what marks the paragraph that is open
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, article, around))
+            lines.append((text, article, around + paragraph, opened[-1] if opened else 0))
         parts.clear()
 
     page = page or ""
@@ -91,23 +110,27 @@ def page_lines(page: str | None) -> list[Line]:
             continue
         if name not in INLINE:
             end_line()
+            paragraph = ()
         if found[1] or found[4]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 if parts and stack[depth][1:] != (article, around):
                     end_line()
                 _, article, around = stack[depth]
-                del stack[depth:]
+                del stack[depth:], opened[depth:]
         elif name in ("svg", "math") and (found[3] or found[6] or "").endswith("/"):
             continue  # empty
         elif name in UNSEEN:
             close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
-        elif name not in VOID and name != "p":
+        elif name == "p":  # often left open, so it ends where another block begins or ends
+            if AROUND_WORDS & marks_of(found[3] or found[6] or "", ("class", "id", "role")):
+                paragraph = (-1,)
+        elif name not in VOID:
             before = (article, around)
-            attributes = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(found[3] or found[6] or "")}
-            named, role = ({w for k in keys for w in re.split(r"[^a-z0-9]+", attributes.get(k, ""))} & AROUND_WORDS
-                           for keys in (("class", "id"), ("role",)))
+            given = found[3] or found[6] or ""
+            named, role = (marks_of(given, keys) & AROUND_WORDS for keys in (("class", "id"), ("role",)))
+            attributes = attributes_of(given)
             roles = {attributes.get("role"), attributes.get("itemprop")}
             main = name == "main" or bool(roles & ARTICLE_WORDS)
             inside = main or name in ARTICLE
@@ -115,17 +138,25 @@ def page_lines(page: str | None) -> list[Line]:
                 layout.update(x for x in around if x >= 0)
             # A class of the page's root or of its main part says nothing about what is in it.
             whole = name in ("html", "body") or main or inside and not met
-            if name in AROUND or name not in ("html", "body") and role:
-                mark: tuple[int, ...] = (-1,)
+            if name == "form" and not role:
+                mark: tuple[int, ...] = (found.start(),)
+                forms.add(found.start())
+            elif name in AROUND or name not in ("html", "body") and role:
+                mark = (-1,)
             else:
                 mark = (found.start(),) if named and not whole else ()
             if parts and (mark or inside and not article):
                 end_line()
             stack.append((name, *before))
+            opened.append(found.start())
             around, article, met = around + mark, article or inside, met or inside and not main
     parts.append(page[at:])
     end_line()
-    return [Line(text, sure, not layout.issuperset(marks)) for text, sure, marks in lines]
+    for form in forms:
+        inside = sum(len(text) for text, _, marks, _ in lines if form in marks)
+        if 2 * inside > sum(len(text) for text, *_ in lines):
+            layout.add(form)
+    return [Line(text, sure, not layout.issuperset(marks), parent) for text, sure, marks, parent in lines]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -173,13 +204,32 @@ def line_hashes(lines: list[Line]) -> bytes:
     return b"".join(blake2b(x.text.encode(), digest_size=HASH_BYTES).digest() for x in lines)
 
 
-def candidates(lines: list[Line]) -> tuple[list[int], list[str]]:
-    """Places and texts of the lines that may be main text. Those of an article are sure, and their place is -1."""
+def candidates(lines: list[Line]) -> tuple[list[int], list[int], list[str]]:
+    """Places, parents and texts of the lines that may be main text.
+
+    Those of an article are sure, and have neither place nor parent.
+    """
     article = [x.text for x in lines if x.article and not x.around]
     if article:
-        return [-1] * len(article), article
-    left = [(i, x.text) for i, x in enumerate(lines) if not x.around]
-    return [i for i, _ in left], [t for _, t in left]
+        return [], [], article
+    left = [(i, x.parent, x.text) for i, x in enumerate(lines) if not x.around]
+    return [i for i, _, _ in left], [p for _, p, _ in left], [t for _, _, t in left]
+
+
+def own_lines(places: list[int], parents: list[int], shared: set[int]) -> list[bool]:
+    """Which candidates stay when those at the ``shared`` places are the template's, but for quoted passages.
+
+    All stay where the other page has every one of them, as an extended copy has.
+    """
+    if shared.issuperset(places):
+        return [True] * len(places)
+    first, last = {}, {}  # places of the page's own lines in each element
+    for place, parent in zip(places, parents, strict=True):
+        if place not in shared:
+            first.setdefault(parent, place)
+            last[parent] = place
+    return [place not in shared or first.get(parent, place) < place < last.get(parent, place)
+            for place, parent in zip(places, parents, strict=True)]
 
 
 def shared_lines(page: bytes, other: bytes | None) -> set[int]:
@@ -189,25 +239,25 @@ def shared_lines(page: bytes, other: bytes | None) -> set[int]:
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Neighbouring pages of one host with the same lines, as far as they lie in this task."""
+    """Neighbouring pages of one host with the same lines, as far as they lie in one stretch."""
     held: list[dict] = []
     for batch in batches:
         for k in range(0, batch.num_rows, 500):
             for row in batch.slice(k, 500).to_pylist():
-                if held and (row["host"], row["lines"]) != (held[0]["host"], held[0]["lines"]):
+                if held and any(row[c] != held[0][c] for c in ("part", "host", "lines")):
                     yield held
                     held = []
                 if held:  # copies share their texts, so a long run needs little memory
-                    row |= {c: held[-1][c] for c in ("host", "lines", "places", "texts") if row[c] == held[-1][c]}
+                    row |= {c: held[-1][c] for c in ("host", "lines", "places", "parents", "texts") if row[c] == held[-1][c]}
                 held.append(row)
     if held:
         yield held
 
 
 def outer_neighbours(edges: list[tuple[int, str, bytes]]) -> dict[int, tuple[bytes | None, bytes | None]]:
-    """For each task, the nearest differing page of the host before its first page and after its last one.
+    """For each stretch, the nearest differing page of the host before its first page and after its last one.
 
-    ``edges`` has task, host and line hashes of the first two and the last two runs of each task, in order.
+    ``edges`` has stretch, host and line hashes of the first two and the last two runs of each, in order.
     """
     def nearest(pages: list[tuple[int, str, bytes]]) -> dict[int, bytes | None]:
         found: dict[int, bytes | None] = {}
@@ -222,89 +272,102 @@ def outer_neighbours(edges: list[tuple[int, str, bytes]]) -> dict[int, tuple[byt
     return {part: (before[part], after[part]) for part in before}
 
 
+def stretch_limits(keys: DataFrame, number: int) -> list[tuple]:
+    """The first key of each of about ``number`` equal stretches of the sorted keys, without the first stretch."""
+    cut = keys.repartitionByRange(number, *keys.columns).groupBy(F.spark_partition_id())
+    return sorted(sort_key(*r) for r in cut.agg(F.min(F.struct(*keys.columns)).alias("first")).select("first.*").collect())[1:]
+
+
+def sort_key(host: str, path: str, url: str, page_id: object) -> tuple:
+    """What sorts pages as Spark does, with a null id first."""
+    return host, path, url, page_id is not None, page_id or 0
+
+
 def extract(pages: DataFrame, html_col: str = "html", url_col: str = "url", id_col: str = "page_id") -> DataFrame:
     """Id, URL, ``text`` and ``n_chars`` of every page.
 
-    Pages are range-partitioned by host and path, so a host with very many pages is spread
-    over tasks, each with a stretch of neighbours. The pages at the borders of the stretches
-    are handed on as line hashes, so the result doesn't depend on where the borders lie.
+    The sorted pages are cut into stretches of equal length, so a host with very many pages is
+    spread over tasks. The pages at the ends of the stretches are handed on as line hashes,
+    so the result doesn't depend on where the cuts lie. Whole texts are moved once.
     """
     spark = pages.sparkSession
-    ensure_checkpoint_dir(spark)
-    url = F.coalesce(F.col(url_col), F.lit(""))
+    url = F.coalesce(F.col(quoted(url_col)), F.lit(""))
     pattern = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)([^?#]*)"
-    placed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                          F.lower(F.regexp_extract(url, pattern, 1)).alias("host"),
-                          F.regexp_extract(url, pattern, 2).alias("path"))
-    order = ["host", "path", "url", "id"]
+    placed = pages.select(F.lower(F.regexp_extract(url, pattern, 1)).alias("host"),
+                          F.regexp_extract(url, pattern, 2).alias("path"), url.alias("full"), F.col(quoted(id_col)).alias("id"),
+                          F.col(quoted(url_col)).alias("url"), F.col(quoted(html_col)).alias("html"))
+    order = placed.columns[:4]
     number = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_ = placed.repartitionByRange(number, *order).sortWithinPartitions(*order, F.xxhash64("html"))
-    page_id = T.StructField("id", pages.schema[id_col].dataType)
-    parsed = T.StructType([page_id, T.StructField("url", T.StringType()), T.StructField("host", T.StringType()),
-                           T.StructField("lines", T.BinaryType()), T.StructField("places", T.ArrayType(T.IntegerType())),
-                           T.StructField("texts", T.ArrayType(T.StringType()))])
-    parsed_arrow = to_arrow_schema(parsed)
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
-            made = [page_lines(p.as_py()) for p in batch.column(2)]
-            kept = [candidates(x) for x in made]
-            columns = [map(line_hashes, made), (p for p, _ in kept), (t for _, t in kept)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), batch.column(3),
-                 *(pa.array(list(c), f.type) for c, f in zip(columns, list(parsed_arrow)[3:], strict=True))],
-                names=parsed.names)
-
-    # Kept, so that both passes see the same stretches in the same tasks.
-    fixed = sorted_.mapInArrow(parse, parsed).checkpoint().withColumn("part", F.spark_partition_id())
-    edge = T.StructType([T.StructField("part", T.IntegerType()), parsed["host"], parsed["lines"]])
+    # One key per stretch.
+    limits = stretch_limits(placed.select(*order), STRETCHES * number)
+
+    page_id, numbers = T.StructField("id", pages.schema[id_col].dataType), T.ArrayType(T.IntegerType())
+    edge = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("host", T.StringType()),
+                         T.StructField("path", T.StringType()), T.StructField("full", T.StringType()), page_id,
+                         T.StructField("lines", T.BinaryType())])
+    parsed = T.StructType([*edge, T.StructField("url", T.StringType()), T.StructField("places", numbers),
+                           T.StructField("parents", numbers), T.StructField("texts", T.ArrayType(T.StringType()))])
+
+    def stretches(schema: T.StructType) -> DataFrame:
+        """The pages with the columns of ``schema``, each stretch in one task and in order."""
+        arrow = to_arrow_schema(schema)
+
+        def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
+                rows = []
+                for row in batch.to_pylist():
+                    lines = page_lines(row.pop("html"))
+                    places, parents, texts = candidates(lines)
+                    rows.append(row | {"part": bisect_right(limits, sort_key(*(row[c] for c in order))),
+                                       "lines": line_hashes(lines), "places": places, "parents": parents, "texts": texts})
+                yield pa.RecordBatch.from_pylist(rows, arrow)
+
+        return placed.mapInArrow(parse, schema).repartition(number, "part").sortWithinPartitions("part", *order, "lines")
+
     edge_arrow = to_arrow_schema(edge)
 
     def ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first two and the last two runs of a task."""
-        found: list[dict] = []
-        last = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if (row["host"], row["lines"]) != last:
-                    last = row["host"], row["lines"]
+        """The first two and the last two runs of each stretch."""
+        rows = (row for batch in batches for k in range(0, batch.num_rows, 500) for row in batch.slice(k, 500).to_pylist())
+        for _, stretch in groupby(rows, key=lambda row: row["part"]):
+            found: list[dict] = []
+            for row in stretch:
+                if not found or (row["host"], row["lines"]) != (found[-1]["host"], found[-1]["lines"]):
                     if len(found) == 4:
                         del found[2]
                     found.append(row)
-        if found:
             yield pa.RecordBatch.from_pylist(found, edge_arrow)
 
-    # Four rows per task at most, without texts.
-    known = fixed.select("part", "host", "lines").mapInArrow(ends, edge).collect()
-    outer = outer_neighbours([(r["part"], r["host"], bytes(r["lines"])) for r in sorted(known, key=lambda r: r["part"])])
+    # Four rows per stretch at most, without texts.
+    known = stretches(edge).mapInArrow(ends, edge).orderBy("part", *order).select("part", "host", "lines").collect()
+    outer = outer_neighbours([(r["part"], r["host"], bytes(r["lines"])) for r in known])
     result = T.StructType([page_id, T.StructField("url", T.StringType()), T.StructField("text", T.StringType())])
     result_arrow = to_arrow_schema(result)
 
     def text_rows(run: list[dict], other: bytes | None) -> Iterator[dict]:
-        unsure = any(p >= 0 for row in run for p in row["places"][:1])
-        shared = shared_lines(run[0]["lines"], other) if unsure else set()
+        shared = shared_lines(run[0]["lines"], other) if any(row["places"] for row in run) else set()
         for row in run:
-            text = " ".join(t for p, t in zip(row["places"], row["texts"], strict=True) if p not in shared)
-            yield {"id": row["id"], "url": row["url"], "text": text}
+            texts = row["texts"]
+            if row["places"]:
+                texts = compress(texts, own_lines(row["places"], row["parents"], shared))
+            yield {"id": row["id"], "url": row["url"], "text": " ".join(texts)}
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        run, before = None, None
-        for following in _runs(batches):
-            same_host = run is not None and run[0]["host"] == following[0]["host"]
-            if run is None:
-                before = outer[following[0]["part"]][0]
-            else:
+        for part, runs in groupby(_runs(batches), key=lambda run: run[0]["part"]):
+            run = next(runs)
+            before, after = outer[part]
+            for following in runs:
+                same_host = run[0]["host"] == following[0]["host"]
                 yield from text_rows(run, before if before is not None else following[0]["lines"] if same_host else None)
                 before = run[0]["lines"] if same_host else None
-            run = following
-        if run is not None:
-            yield from text_rows(run, before if before is not None else outer[run[0]["part"]][1])
+                run = following
+            yield from text_rows(run, before if before is not None else after)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = compared(batches)
         while some := list(islice(rows, 500)):
             yield pa.RecordBatch.from_pylist(some, result_arrow)
 
-    made = fixed.mapInArrow(work, result)
+    made = stretches(parsed).mapInArrow(work, result)
     return made.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                        F.length("text").cast("long").alias("n_chars"))
