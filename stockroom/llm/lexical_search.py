@@ -7,7 +7,7 @@ weight of a (stratum, tf) pair is worked out once for all its documents. The hig
 of each stratum bounds what a document there can score: strata are visited from the highest
 bound down, until none can change the best results.
 
-The index is a table of segments, one for each few megabytes of text. A segment is searched
+The index is a table of segments, one for each megabyte of text. A segment is searched
 by itself and no posting is shuffled, so a word that most documents hold costs no task more
 than its own documents. Queries are answered in blocks of bounded size.
 
@@ -34,7 +34,7 @@ from stockroom.llm.text_arrays import Texts, annotate, quoted, text_slices
 
 LENGTH_PERCENT = 75  # how far the length of a document counts
 TF_UNIT, LENGTH_UNIT = 1000, 8  # a term's share of the weight is tf / (tf + 0.008 m)
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 20  # queries are answered in blocks of about this size
 FIRST_VISIT = 1000  # documents in the strata that a search looks at first
 
@@ -51,7 +51,10 @@ def normalisers(n_terms: np.ndarray, documents: int, terms: int) -> np.ndarray:
 
 
 def segment(texts: Texts, documents: int, terms: int) -> dict[str, np.ndarray]:
-    """The index of some texts, whose documents are numbered by stratum."""
+    """The index of some texts, whose documents are numbered by stratum.
+
+    A cell is a pair of stratum and tf that occurs. The postings of each term are sorted by cell.
+    """
     words, owner = word_hashes(texts)
     n = np.bincount(owner, minlength=len(texts)).astype(np.int64)
     m = normalisers(n, documents, terms) if terms else n
@@ -65,17 +68,13 @@ def segment(texts: Texts, documents: int, terms: int) -> dict[str, np.ndarray]:
     pair, tf = np.unique(which * size + place[owner], return_counts=True)
     which, at = pair // size, pair % size
     stratum = np.searchsorted(first, at, side="right") - 1
-    order = np.lexsort((at, tf, stratum, which))
-    which, stratum, tf, at = which[order], stratum[order], tf[order], at[order]
-    new = np.ones(len(at), dtype=bool)
-    new[1:] = (which[1:] != which[:-1]) | (stratum[1:] != stratum[:-1]) | (tf[1:] != tf[:-1])
-    heads = np.flatnonzero(new)
+    most = int(tf.max(initial=0)) + 1
+    cells, cell = np.unique(stratum * most + tf, return_inverse=True)
+    order = np.lexsort((at, cell, which))
     return {
-        "rows": rows, "strata": strata, "term": term.view(np.int64),
-        "term_docs": np.bincount(which, minlength=len(term)),
-        "term_groups": np.bincount(which[heads], minlength=len(term)),
-        "group_stratum": stratum[heads], "group_tf": tf[heads], "group_docs": np.diff(np.append(heads, len(at))),
-        "posting": at,
+        "rows": rows, "strata": strata, "cell_stratum": cells // most, "cell_tf": cells % most,
+        "term": term.view(np.int64), "term_docs": np.bincount(which, minlength=len(term)),
+        "posting_cell": cell[order], "posting_doc": at[order],
     }
 
 
@@ -88,9 +87,9 @@ def build_index(docs: DataFrame, path: str, text_col: str = "text", id_col: str
     totals.write.parquet(f"{path}/totals")
     documents, terms = spark.read.parquet(f"{path}/totals").first()
     long, small = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
-    schema = T.StructType([T.StructField("ids", T.ArrayType(docs.schema[id_col].dataType)), T.StructField("strata", long),
-                           T.StructField("term", long)] + [T.StructField(c, small) for c in (
-                               "term_docs", "term_groups", "group_stratum", "group_tf", "group_docs", "posting")])
+    schema = T.StructType([T.StructField("ids", T.ArrayType(docs.schema[id_col].dataType))] + [
+        T.StructField(c, long if c in ("strata", "term") else small) for c in (
+            "strata", "cell_stratum", "cell_tf", "term", "term_docs", "posting_cell", "posting_doc")])
     arrow = to_arrow_schema(schema)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,27 +121,20 @@ class Best:
 
 
 class Segment:
-    """One segment as arrays, with the weight of every group of postings but for the term's own."""
+    """One segment as arrays, with what a term weighs in each cell but for the term's own weight."""
 
     def __init__(self, row: dict[str, pa.Array], wanted: np.ndarray) -> None:
         part = {k: v.to_numpy(zero_copy_only=False) for k, v in row.items() if k != "ids"}
         self.ids = row["ids"]
         self.order = np.empty(len(self.ids), dtype=np.int64)  # of ids, for equal scores
         self.order[pc.sort_indices(self.ids, null_placement="at_end").to_numpy()] = np.arange(len(self.ids))
-        strata, tf = part["strata"], part["group_tf"].astype(np.int64)
-        self.stratum = part["group_stratum"]
-        self.gain = TF_UNIT * 10**6 * tf // (TF_UNIT * tf + LENGTH_UNIT * strata[self.stratum])
-        self.docs, self.posting = part["group_docs"], part["posting"]
-        self.groups = np.append(0, np.cumsum(part["term_groups"]))
-        self.places = np.append(0, np.cumsum(self.docs))
-        # The last group of a term in a stratum has its highest tf there.
-        owner = np.repeat(np.arange(len(part["term"])), part["term_groups"])
-        self.top = np.ones(len(tf), dtype=bool)
-        self.top[:-1] = (self.stratum[1:] != self.stratum[:-1]) | (owner[1:] != owner[:-1])
-        self.stratum_docs = np.zeros(len(strata), dtype=np.int64)
+        tf = part["cell_tf"].astype(np.int64)
+        self.gain = TF_UNIT * 10**6 * tf // (TF_UNIT * tf + LENGTH_UNIT * part["strata"][part["cell_stratum"]])
+        self.stratum, self.cell, self.doc = part["cell_stratum"], part["posting_cell"], part["posting_doc"]
         held = np.zeros(len(self.ids), dtype=np.int64)
-        held[self.posting] = np.repeat(self.stratum, self.docs)
-        np.add.at(self.stratum_docs, held, 1)
+        held[self.doc] = self.stratum[self.cell]
+        self.stratum_docs = np.bincount(held, minlength=len(part["strata"]))
+        self.places = np.append(0, np.cumsum(part["term_docs"]))
         # Terms are stored in the order of unsigned hashes.
         term = part["term"].view(np.uint64)
         at = np.minimum(np.searchsorted(term, wanted), max(len(term) - 1, 0))
@@ -154,10 +146,13 @@ class Segment:
         at, weights = at[at >= 0], weights[at >= 0]
         if not len(at):
             return
-        lengths = self.groups[at + 1] - self.groups[at]
-        group = np.repeat(self.groups[at] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        gain = self.gain[group] * np.repeat(weights, lengths)
-        stratum, top = self.stratum[group], self.top[group]
+        lengths = self.places[at + 1] - self.places[at]
+        posting = np.repeat(self.places[at] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        cell, owner = self.cell[posting], np.repeat(np.arange(len(at)), lengths)
+        gain, stratum = self.gain[cell] * weights[owner], self.stratum[cell]
+        # The last posting of a term in a stratum has its highest tf there.
+        top = np.ones(len(cell), dtype=bool)
+        top[:-1] = (stratum[1:] != stratum[:-1]) | (owner[1:] != owner[:-1])
         bound = np.zeros(len(self.stratum_docs), dtype=np.int64)
         np.add.at(bound, stratum[top], gain[top])
         order = np.argsort(-bound, kind="stable")
@@ -171,13 +166,12 @@ class Segment:
                 return
             visit = np.zeros(len(bound), dtype=bool)
             visit[worth] = True
-            self._score(group[visit[stratum]], gain[visit[stratum]], best)
+            here = visit[stratum]
+            self._score(self.doc[posting[here]], gain[here], best)
 
-    def _score(self, group: np.ndarray, gain: np.ndarray, best: Best) -> None:
-        docs = self.docs[group]
-        posting = np.repeat(self.places[group] - np.cumsum(docs) + docs, docs) + np.arange(docs.sum())
+    def _score(self, docs: np.ndarray, gain: np.ndarray, best: Best) -> None:
         scores = np.zeros(len(self.ids), dtype=np.int64)
-        np.add.at(scores, self.posting[posting], np.repeat(gain, docs))
+        np.add.at(scores, docs, gain)
         found = np.flatnonzero(scores >= best.least())
         if len(found) > best.size:
             found = found[np.lexsort((self.order[found], -scores[found]))[:best.size]]
