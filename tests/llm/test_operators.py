@@ -79,9 +79,12 @@ def test_quality_rejects_what_trusted_texts_lack(spark):
 
 def test_every_trusted_document_counts(spark):
     rows = spark.range(25_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
-    judged = quality.judge(rows, rows.select("doc_id", F.lit(1).alias("quality")))
+    known = rows.select("doc_id", F.lit(1).alias("quality"))
+    judged = quality.judge(rows, known, trusted_texts=None)
     # Where all are trusted, no n-gram is more frequent among the trusted.
     assert judged.where("quality.log_ratio != 0").count() == 0
+    assert quality.judge(rows, known).where("quality.log_ratio != 0").count() > 0  # a sample is off by a little
+    assert quality.judge(rows, known).agg(F.max(F.abs("quality.log_ratio"))).first()[0] < 0.1
 
 
 def _fingerprint(text: str | None) -> int:
@@ -184,6 +187,21 @@ def test_items_are_found_wherever_the_edits_fall(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want
 
 
+def test_a_common_run_of_words_needs_company(spark):
+    pick = random.Random(6)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(3000)]
+    item = ["as", "far", "as", *pick.choices(words, k=5)]
+    # Similar enough to the item, but only one run of three words is whole.
+    near = ["as", "far", "as", "x", item[4], item[5], "y", item[7]]
+    rows = [(i, " ".join(["as far as", *pick.choices(words, k=20)])) for i in range(50)]
+    rows += [(100, " ".join(near)), (101, " ".join(["then", *item]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.matches(docs, bench).collect()} == {101}
+    few = docs.where("doc_id >= 100").union(spark.range(5000).selectExpr("id + 1000", "'other'"))
+    assert {r.doc_id for r in decontamination.matches(few, bench).collect()} == {100, 101}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.balance(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.copies <= 2 for r in rows)
@@ -326,9 +344,13 @@ def test_page_text_is_what_neighbours_do_not_share(spark):
     ("<aside><article>Advert</article></aside><article>Own</article>", "Own"),
     ("<article>Own <svg width='1'/>text<p>more <math /> here</p></article>", "Own text more here"),
     ("<article>Own <svg width='1'><text>Logo</text></svg>text</article>", "Own text"),
+    ("<body><form action='/page'><article><p>Own</p></article><div class='menu'>Home</div></form></body>", "Own"),
+    ("<form><div class='nav'>Home</div><p>Own text of a page within a form</p></form>Imprint", "Own text of a page within a form Imprint"),
+    ("<p>Own text of a page</p><form>Your name <button>Send</button></form>", "Own text of a page"),
+    ("<article><p>Own<p class='advert'>Buy <b>now</b><p>text</p></article>", "Own text"),
 ])
 def test_layout_classes_and_empty_drawings_hide_no_article(page, text):
-    _, kept = html_text.candidates(html_text.page_lines(page))
+    *_, kept = html_text.candidates(html_text.page_lines(page))
     assert " ".join(kept) == text
 
 
@@ -361,3 +383,51 @@ def test_empty_tables_and_clashing_columns(spark, docs, labels):
     assert simhash.keep_one(clash).columns == clash.columns
     assert decontamination.without_items(clash, bench).count() == docs.count()
     assert quality.judge(clash, labels, out="verdict").columns == [*clash.columns, "verdict"]
+
+
+def test_pages_without_article_elements_lose_only_the_template(spark):
+    pick = random.Random(3)
+    quote = "This passage stands in both"
+    rows, want = [], {}
+    for i in range(12):
+        own = [" ".join(pick.choices(ENGLISH, k=12)) for _ in range(5)]
+        body = [*own[:3], quote, *own[3:]] if i % 3 else own
+        text = "".join(f"<p>{t}</p>" for t in body)
+        rows.append((i, f"http://a.example/{i:02}", f"<div>Ann's shop</div><div class='x{i}'>{text}</div><div>Open daily</div>"))
+        want[i] = " ".join(body)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract(pages).collect()} == want
+
+
+@pytest.mark.parametrize("toxic", [{0}, {1}, {0, 1}])
+def test_labels_without_texts_teach_nothing(spark, toxic):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string").where(F.lit(len(toxic) == 1))
+    other = {0, 1} - toxic or toxic
+    known = [(1, t) for t in toxic] + [(2 + i, t) for i, t in enumerate(other)]
+    machine = toxicity.learn(docs, spark.createDataFrame(known, "doc_id long, toxic int"))
+    scores = [r.toxicity.score for r in toxicity.rate(spark.createDataFrame([("some text",), (None,)], "text string"), machine).collect()]
+    assert all(0 <= s < 0.7 for s in scores)
+
+
+def test_equal_rows_of_two_sources_are_mixed_apart(spark):
+    rows = spark.createDataFrame([(1, "a b c", "s0"), (1, "a b c", "s1")], "doc_id long, text string, source string")
+    want = {(r.source, r.copies) for r in mixing.balance(rows.withColumn("doc_id", F.col("source"))).join(
+        rows.drop("doc_id"), F.col("doc_id") == F.col("source")).collect()}
+    found = {(r.source, r["count"]) for r in mixing.mix(rows).groupBy("source").count().collect()}
+    assert found == {(s, n) for s, n in want if n}
+
+
+def test_any_column_name_passes(spark, labels, tmp_path):
+    names = ["doc_id", "text", "source", "a.b", "__slot", "slot", "x`y"]
+    docs = spark.createDataFrame([(i, f"{w} b c d", "s", i, i, i, i) for i, w in enumerate(ENGLISH)], names)
+    docs = docs.union(docs.limit(1))
+    assert simhash.keep_one(docs).columns == names and mixing.mix(docs).columns == names
+    assert quality.judge(docs, labels).columns == [*names, "quality"]
+    sharded = sharding.shard_rows(docs, str(tmp_path / "map"), 3)
+    assert sharded.columns == [*names, "shard"] and sharded.count() == docs.count()
+
+
+def test_the_smallest_of_rows_with_one_id_and_text_stays(spark):
+    rows = [(1, "a b c d", x) for x in "zyxw"]
+    made = [simhash.keep_one(spark.createDataFrame(r, "doc_id long, text string, note string")).collect() for r in (rows, rows[::-1])]
+    assert [[r.note for r in m] for m in made] == [["w"], ["w"]]
