@@ -41,6 +41,12 @@ def utc_date(c: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def exact_date(c: str | Column) -> Column:
+    """The date that a text spells as yyyy-MM-dd, spaces around it aside; NULL for any other text."""
+    s = F.trim(col(c))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~s.startswith("0000"), s.try_cast("date"))
+
+
 def date_key(c: str | Column) -> Column:
     """yyyyMMdd integer of a date."""
     d = col(c)

@@ -10,7 +10,7 @@ offset plus its position inside the partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,3 +129,56 @@ def next_after(df: DataFrame, keys: Sequence[str], ts_col: str, candidate: Colum
             .join(carry, ["_pid", *keys], "left")
             .withColumn(out_col, F.least("_in", "_carry"))
             .drop("_pid", "_cand", "_in", "_carry", "_ts"))
+
+
+def carried(df: DataFrame, keys: Sequence[str], order: Sequence[str], before: Mapping[str, str] | None = None,
+            after: Mapping[str, str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add to each row the nearest filled value of its key, looking back or ahead in ``order``.
+
+    ``before`` and ``after`` map new columns to the columns they take values
+    from; a row's own value counts as nearest. Keys must not be NULL, and
+    ``order`` must order the rows of a key uniquely. A key with very many rows
+    spans several range partitions: what one of them ends with is handed on to
+    the next, so no task sees more than its range.
+    """
+    located = _range_located(df, [F.col(c) for c in [*keys, *order]], partitions)
+    columns = list(df.columns)
+    for wanted, ahead in ((before or {}, False), (after or {}, True)):
+        way = [F.col(c).desc_nulls_last() if ahead else F.col(c) for c in order]
+        inside = Window.partitionBy("_pid", *keys).orderBy(*way).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        parts = Window.partitionBy(*keys).orderBy(F.desc("_pid") if ahead else F.col("_pid")).rowsBetween(
+            Window.unboundedPreceding, -1)
+        for out, source in wanted.items():
+            filled = F.when(F.col(source).isNotNull(), F.struct(*order))
+            edge = (F.min_by if ahead else F.max_by)(F.col(source), filled)
+            # Only the key at the edge of a partition reaches into the next one: one row per partition at most.
+            handed = (located.groupBy("_pid", *keys).agg(edge.alias("_edge"))
+                      .select("_pid", *keys, F.last("_edge", ignorenulls=True).over(parts).alias("_handed"))
+                      .filter(F.col("_handed").isNotNull()))
+            located = (located.withColumn(out, F.last(source, ignorenulls=True).over(inside))
+                       .join(F.broadcast(handed), ["_pid", *keys], "left")
+                       .withColumn(out, F.coalesce(out, "_handed")).drop("_handed"))
+            columns.append(out)
+    return located.select(*columns)
+
+
+def latest_before(df: DataFrame, feed: DataFrame, keys: Sequence[str], time_col: str,
+                  partitions: int | None = None) -> DataFrame:
+    """As-of join: each row of ``df`` with the columns of the latest row of ``feed`` at or before its own time.
+
+    Both have ``keys`` and ``time_col``; ``feed`` holds one row per key and
+    time. Rows without an earlier one in ``feed`` get NULLs. Both tables are
+    laid in one order and the latest feed row is carried along it, so no row
+    meets more than one candidate, however many a key has.
+    """
+    values = [c for c in feed.columns if c not in (*keys, time_col)]
+    found = F.struct(*values)
+    rows = df.select(*keys, time_col, F.lit(1).alias("_side"), F.xxhash64(*df.columns).alias("_spread"),
+                     F.monotonically_increasing_id().alias("_n"), F.struct(*df.columns).alias("_row"))
+    known = feed.filter(F.col(time_col).isNotNull()).select(
+        *keys, time_col, F.lit(0).alias("_side"), F.lit(0).cast("long").alias("_spread"), F.lit(0).cast("long").alias("_n"),
+        found.alias("_feed"))
+    # On equal times the feed comes first. The hash lets a busy day of one key spread over partitions.
+    both = rows.unionByName(known, allowMissingColumns=True)
+    made = carried(both, keys, [time_col, "_side", "_spread", "_n"], before={"_latest": "_feed"}, partitions=partitions)
+    return made.filter(F.col("_side") == 1).select("_row.*", *[F.col("_latest")[c].alias(c) for c in values])

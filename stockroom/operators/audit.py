@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockroom.context import DEFAULT_AS_OF
 from stockroom.functions.columns import utc_date
-from stockroom.functions.keys import next_after
+from stockroom.functions.keys import carried, next_after
 from stockroom.operators import rules as R
 from stockroom.schemas import SILVER_KEYS
 
@@ -217,3 +217,45 @@ def resolution_stats(errors: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: in
                 F.count(F.lit(1)).cast("long").alias("error_count"),
                 (F.count_if(resolved) / F.count(F.lit(1))).cast("double").alias("resolved_share"),
                 F.avg(F.when(resolved, to_fix)).cast("double").alias("avg_days_to_resolve")))
+
+
+def job_outages(job_runs: DataFrame, recovery_hours: int = 24) -> DataFrame:
+    """One row per outage of a load job: an unbroken series of failed runs, and the successful run that ended it.
+
+    Failed runs belong together when the same successful run came last before
+    them. That run, and the next one, are carried along the runs of each job in
+    order, so the history of a busy job may span many tasks. Runs that neither
+    succeeded nor failed are passed over, and exact copies count once.
+    """
+    status = F.lower("status")
+    runs = job_runs.filter(status.startswith("success") | status.startswith("failed")).select(
+        "run_id", "job_name", "started_at", status.startswith("failed").alias("_failed")).distinct()
+    runs = runs.withColumns({"_success": F.when(~F.col("_failed"), F.col("run_id")),
+                             "_success_at": F.when(~F.col("_failed"), F.col("started_at"))})
+    placed = carried(runs, ["job_name"], ["started_at", "run_id"], before={"_previous": "_success"},
+                     after={"recovered_at": "_success_at"})
+    outages = placed.filter("_failed").groupBy("job_name", "_previous").agg(
+        F.min(F.struct("started_at", "run_id")).alias("_first"), F.count(F.lit(1)).alias("failed_runs"),
+        F.min("recovered_at").alias("recovered_at"))
+    in_time = F.col("recovered_at") <= F.col("_first.started_at") + F.make_dt_interval(hours=F.lit(recovery_hours))
+    return outages.select(F.col("_first.run_id").alias("first_run_id"), "job_name",
+                          F.col("_first.started_at").alias("outage_start"), "failed_runs", "recovered_at",
+                          F.coalesce(in_time, F.lit(False)).alias("recovered_in_time"))
+
+
+# DuckDB statement of job_outages over the run history, for tests.
+JOB_OUTAGES_SQL = """
+WITH runs AS (
+  SELECT DISTINCT run_id, job_name, started_at, lower(status) LIKE 'failed%' AS failed
+  FROM job_runs WHERE lower(status) LIKE 'failed%' OR lower(status) LIKE 'success%'),
+counted AS (
+  SELECT *, COUNT(*) FILTER (WHERE NOT failed) OVER (PARTITION BY job_name ORDER BY started_at, run_id) AS successes
+  FROM runs),
+outages AS (
+  SELECT job_name, successes, FIRST(run_id ORDER BY started_at, run_id) AS first_run_id, MIN(started_at) AS outage_start,
+         COUNT(*) AS failed_runs
+  FROM counted WHERE failed GROUP BY job_name, successes)
+SELECT first_run_id, o.job_name, outage_start, failed_runs, r.started_at AS recovered_at,
+       COALESCE(r.started_at <= outage_start + INTERVAL 24 HOUR, FALSE) AS recovered_in_time
+FROM outages o LEFT JOIN counted r ON r.job_name = o.job_name AND NOT r.failed AND r.successes = o.successes + 1
+"""

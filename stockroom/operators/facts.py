@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import date_key, round_money, strip, text, utc_date
-from stockroom.functions.keys import gapless_ids
+from stockroom.functions.keys import gapless_ids, latest_before
 from stockroom.operators.dimensions import current_keys
 
 DEFAULT_UNIT_PRICE = "10.00"
@@ -217,3 +217,22 @@ def purchase_order_fact(silver_pos: DataFrame, supplier_dim: DataFrame, product_
         round_money(F.col("quantity_ordered") * F.col("unit_cost")).alias("total_amount"),
         "status",
     )
+
+
+def sales_profit(sales: DataFrame, silver_movements: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Cost and gross profit of every sales line at the product's unit cost at the time of sale.
+
+    That is the cost of its latest receipt, in any warehouse, on or before the
+    order date. Lines sold before any receipt keep NULL cost and profit.
+    """
+    received = silver_movements.filter((movement_type("movement_type") == "INBOUND") & F.col("unit_cost").isNotNull())
+    # The last receipt of each day decides; the aggregate combines before the shuffle.
+    costs = (received.join(current_keys(product_dim, "product_id", "product_key"), "product_id")
+             .groupBy("product_key", utc_date("movement_timestamp").alias("order_date"))
+             .agg(F.max_by("unit_cost", F.struct("movement_timestamp", "movement_id")).alias("unit_cost")))
+    lines = sales.select("sales_key", "product_key", "order_date", "quantity_sold",
+                         F.col("total_sales_amount").alias("total_revenue"))
+    cost = round_money(F.col("quantity_sold") * F.col("unit_cost"))
+    return latest_before(lines, costs, ["product_key"], "order_date").select(
+        "sales_key", "unit_cost", "total_revenue", cost.alias("total_cost"),
+        (F.col("total_revenue") - cost).cast("decimal(15,2)").alias("gross_profit"))

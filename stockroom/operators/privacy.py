@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stockroom.functions.columns import exact_date
 from stockroom.operators import rules as R
+from stockroom.session import ensure_checkpoint_dir
 
 CONTACT_COLUMNS = ["customer_name", "email", "contact_number"]
 
@@ -88,3 +90,47 @@ def write_without_erased(plan: ErasurePlan, table: str, path: str) -> tuple[int,
     observed.filter(~F.col("_erase")).drop("_erase").write.mode("overwrite").parquet(path)
     got = obs.get
     return int(got["before"] or 0), int(got["removed"] or 0)
+
+
+# What becomes of a request that breaks a rule.
+REQUEST_OUTCOMES = {"convertible": "INVALID_DATE", "foreign_key": "UNKNOWN_CUSTOMER"}
+
+
+def settle_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per erasure request with its date as a date and its ``outcome``.
+
+    Requests are rejected with the first rule they break: a date that isn't
+    exactly yyyy-MM-dd, then an unknown customer. Of a customer's other requests
+    the earliest is accepted, the rest are repeats. Exact copies count once.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    once = requests.select("request_id", "customer_id", "requested_on").distinct()
+    dated = once.withColumn("requested_date", exact_date("requested_on"))
+    checked = R.apply_rules(R.with_presence(dated, "customer_id", customers, "customer_id", "_known"), [
+        R.convertible("requested_on", F.col("requested_date")), R.foreign_key("customer_id", "_known")])
+    # Kept, so that the join sees a plain table and Spark can split a customer with very many requests.
+    first = checked.filter(F.col("_violation").isNull()).groupBy("customer_id").agg(
+        F.min(F.struct("requested_date", "request_id")).alias("_first")).checkpoint()
+    broken = F.create_map(*[F.lit(x) for pair in REQUEST_OUTCOMES.items() for x in pair])[F.col("_violation.rule")]
+    outcome = F.coalesce(broken, F.when(F.col("request_id") == F.col("_first.request_id"), "ACCEPTED").otherwise("REPEATED"))
+    return checked.join(first, "customer_id", "left").select("request_id", "customer_id", "requested_date",
+                                                             outcome.alias("outcome"))
+
+
+# DuckDB statement of settle_requests, for tests.
+SETTLED_REQUESTS_SQL = """
+WITH once AS (SELECT DISTINCT request_id, customer_id, trim(requested_on, ' ') AS typed FROM erasure_requests),
+dated AS (
+  SELECT request_id, customer_id, CASE WHEN regexp_full_match(typed, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND typed >= '0001'
+                                       THEN TRY_CAST(typed AS DATE) END AS requested_date
+  FROM once),
+checked AS (
+  SELECT *, CASE WHEN requested_date IS NULL THEN 'INVALID_DATE'
+                 WHEN customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers) THEN 'UNKNOWN_CUSTOMER'
+            END AS broken
+  FROM dated)
+SELECT request_id, customer_id, requested_date,
+       COALESCE(broken, CASE WHEN ROW_NUMBER() OVER (PARTITION BY customer_id, broken ORDER BY requested_date, request_id) = 1
+                             THEN 'ACCEPTED' ELSE 'REPEATED' END) AS outcome
+FROM checked
+"""

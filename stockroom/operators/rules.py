@@ -25,6 +25,7 @@ RULE_CLASSES: dict[str, tuple[str, str]] = {
     "date_order": ("BUSINESS_RULE_VIOLATION", "HIGH"),
     "max_length": ("FORMAT_VALIDATION_ERROR", "MEDIUM"),
     "email_format": ("FORMAT_VALIDATION_ERROR", "MEDIUM"),
+    "convertible": ("FORMAT_VALIDATION_ERROR", "HIGH"),
     "phone_format": ("FORMAT_VALIDATION_ERROR", "LOW"),
     "foreign_key": ("REFERENTIAL_INTEGRITY_VIOLATION", "CRITICAL"),
     "unique": ("UNIQUENESS_VIOLATION", "MEDIUM"),
@@ -89,6 +90,11 @@ def phone_format(c: str, lo: int = 10, hi: int = 15) -> Rule:
     return Rule("phone_format", c, (n >= lo) & (n <= hi))
 
 
+def convertible(c: str, converted: Column) -> Rule:
+    """Passes when ``c`` could be brought to its declared type; ``converted`` is the result, NULL where it failed."""
+    return Rule("convertible", c, converted.isNotNull())
+
+
 def date_order(c: str, earliest: str | Column, allow_null: bool = True) -> Rule:
     """``c`` must not be before ``earliest``; a NULL ``c`` passes when ``allow_null``."""
     lo = F.col(earliest) if isinstance(earliest, str) else earliest

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.session import ensure_checkpoint_dir
+
 # Size of the distinct-count sketch: 2**13 registers, about 1.2% standard error; small groups are counted exactly.
 DISTINCT_LOG_SIZE = 13
 # Rank accuracy of the quantile summaries: error at most n / QUANTILE_ACCURACY.
@@ -39,7 +41,9 @@ def outliers(silver_details: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     """Lines whose quantity lies more than ``z_limit`` sample standard deviations from its product's mean."""
     moments = silver_details.groupBy("product_id").agg(
         F.avg("quantity_ordered").alias("_mean"), F.stddev_samp("quantity_ordered").alias("_sd"))
-    moments = moments.filter(F.col("_sd").isNotNull() & (F.col("_sd") > 0))
+    # Kept, one row per product, so that the join sees a plain table and Spark can split a hot product's lines.
+    ensure_checkpoint_dir(silver_details.sparkSession)
+    moments = moments.filter(F.col("_sd").isNotNull() & (F.col("_sd") > 0)).checkpoint()
     z = (F.col("quantity_ordered") - F.col("_mean")) / F.col("_sd")
     return (silver_details.select("order_detail_id", "product_id", "quantity_ordered")
             .join(moments, "product_id")

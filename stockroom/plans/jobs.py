@@ -230,6 +230,22 @@ def erase_customers(spark: SparkSession, raw: Mapping[str, DataFrame], requested
     return _rows(spark, rows, ERASE_RESULT)
 
 
+def erasure_intake(spark: SparkSession, requests: DataFrame, customers: DataFrame, out_dir: str) -> DataFrame:
+    """Settle erasure requests: accepted ones go to ``accepted_requests`` for the erasure job, others to quarantine.
+
+    Returns one row per request with its outcome; rejected requests keep theirs as the reason.
+    """
+    from stockroom.operators.privacy import settle_requests
+
+    write_table(settle_requests(requests, customers), f"{out_dir}/requests")
+    settled = read_table(spark, f"{out_dir}/requests")
+    accepted = F.col("outcome") == "ACCEPTED"
+    write_table(settled.filter(accepted).select("request_id", "customer_id", "requested_date"), f"{out_dir}/accepted_requests")
+    rejected = settled.filter(~accepted).select("request_id", F.col("outcome").alias("reason"))
+    write_table(requests.dropDuplicates(["request_id"]).join(rejected, "request_id"), f"{out_dir}/quarantine/erasure_requests")
+    return settled
+
+
 # Merges -------------------------------------------------------------------------------------------------------
 
 

@@ -260,6 +260,33 @@ def snapshot_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def sales_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost and gross profit of every sales line."""
+    from stockroom.operators.facts import sales_profit as run
+
+    p = _p(spark, source_dir)
+    return run(p.sales(), p.silver["stock_movements"], p["product_dim"])
+
+
+def stock_redistribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers between warehouses that cover shortages from overstock."""
+    from stockroom.operators.replenishment import stock_redistribution as run
+
+    s = _p(spark, source_dir).silver
+    return run(RP.overstock(s["inventory"], s["stock_levels"]),
+               RP.low_stock(s["inventory"], s["stock_levels"], s["suppliers"]))
+
+
+def stockout_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that a lead time's demand exceeds the stock on hand, per product and warehouse."""
+    from stockroom.operators.replenishment import stockout_risk as run
+
+    p = _p(spark, source_dir)
+    s = p.silver
+    safety = RP.safety_stock(s["stock_levels"], s["order_details"], s["customer_orders"], s["purchase_orders"], p.as_of)
+    return run(safety, s["inventory"], s["order_details"], s["customer_orders"], p.as_of)
+
+
 # Data quality ---------------------------------------------------------------------------------------------------
 
 
@@ -477,6 +504,13 @@ def error_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return failed_runs(spark.read.parquet(f"{source_dir}/job_runs.parquet"))
 
 
+def job_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outages of each load job and how soon it recovered."""
+    from stockroom.operators.audit import job_outages as run
+
+    return run(spark.read.parquet(f"{source_dir}/job_runs.parquet"))
+
+
 def error_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.operators.audit import error_trend as run
 
@@ -559,6 +593,14 @@ def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.gold_refresh(spark, source_dir, _ws(spark, "gold"))
 
 
+def erasure_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of every erasure request as it comes in."""
+    from stockroom.plans import jobs
+
+    requests = spark.read.parquet(f"{source_dir}/erasure_requests.parquet")
+    return jobs.erasure_intake(spark, requests, _p(spark, source_dir).raw["customers"], _ws(spark, "requests"))
+
+
 def archive_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.plans import jobs
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["products", "suppliers", "warehouses", "customers", "customer_orders", "order_details", "shipments",
-              "order_returns", "inventory", "stock_levels", "stock_movements", "purchase_orders"]
+              "order_returns", "inventory", "stock_levels", "stock_movements", "purchase_orders", "job_runs", "erasure_requests"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
