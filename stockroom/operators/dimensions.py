@@ -21,6 +21,8 @@ from stockroom.functions.keys import gapless_ids
 
 # First and last day of the calendar, whatever the data.
 CALENDAR = (dt.date(2020, 1, 1), dt.date(2030, 12, 31))
+# Days marked as holidays unless others are given.
+HOLIDAYS = (dt.date(2024, 1, 1), dt.date(2024, 7, 4), dt.date(2024, 12, 25))
 
 _LINEAGE = ["load_date", "update_date", "source_system"]
 
@@ -184,7 +186,7 @@ def customer_dim(silver_customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
 
 
 def date_dim(dates: DataFrame, date_col: str, first: dt.date = CALENDAR[0], last: dt.date = CALENDAR[1],
-             holidays: Sequence[dt.date] = ()) -> DataFrame:
+             holidays: Sequence[dt.date] = HOLIDAYS) -> DataFrame:
     """Calendar rows for every day from ``first`` to ``last``, and on to any date of ``dates[date_col]`` outside.
 
     The span is a single aggregate row expanded with ``sequence``; its size is
@@ -221,6 +223,11 @@ def current_keys(dim: DataFrame, id_col: str, key_col: str) -> DataFrame:
     return dim.filter(F.col("is_current")).select(id_col, key_col)
 
 
+def feed_rows(raw: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFrame:
+    """The rows of a change feed that a history is made from, exact copies once."""
+    return raw.filter(F.col(id_col) > 0).select(id_col, *tracked, "load_timestamp", "update_timestamp").distinct()
+
+
 def type2_history(raw: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFrame:
     """Validity ranges of ``tracked`` attributes per ``id_col`` from a raw change feed.
 
@@ -231,14 +238,28 @@ def type2_history(raw: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFr
     opening on one date only the last is kept; each version ends where the
     next begins, and the last is open and current.
     """
-    rows = raw.filter(F.col(id_col) > 0).select(id_col, *tracked, "load_timestamp", "update_timestamp").distinct()
+    return first_history(feed_rows(raw, id_col, tracked), id_col, tracked).drop("taken_until")
+
+
+def first_history(rows: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFrame:
+    """The history of feed rows as it is stored, with ``taken_until``, for later rows to be merged into."""
+    return _versions(rows.withColumn("_since", F.lit(None).cast("date")), id_col, tracked)
+
+
+def _versions(rows: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFrame:
+    """Versions of feed rows; a row with ``_since`` stands for a version that began then.
+
+    ``taken_until`` holds the load and update time of the last row taken in for the id.
+    """
     w = Window.partitionBy(id_col).orderBy(F.col("load_timestamp"), F.col("update_timestamp").asc_nulls_first())
     same = None
     for c in tracked:
         eq = F.col(c).eqNullSafe(F.lag(c).over(w))
         same = eq if same is None else (same & eq)
+    rows = rows.withColumn("taken_until", F.last(F.struct("load_timestamp", "update_timestamp")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     opened = rows.withColumn("_opens", (F.row_number().over(w) == 1) | ~same).filter(F.col("_opens"))
-    opened = opened.withColumn("effective_start_date", utc_date("load_timestamp"))
+    opened = opened.withColumn("effective_start_date", F.coalesce("_since", utc_date("load_timestamp")))
     wd = Window.partitionBy(id_col, "effective_start_date").orderBy(
         F.col("load_timestamp").desc(), F.col("update_timestamp").desc_nulls_last()
     )
@@ -248,40 +269,35 @@ def type2_history(raw: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFr
     return last_of_day.select(
         id_col, *tracked, "effective_start_date",
         F.coalesce(nxt, F.lit(OPEN_END)).alias("effective_end_date"),
-        nxt.isNull().alias("is_current"),
+        nxt.isNull().alias("is_current"), "taken_until",
     )
 
 
-def merge_history(stored: DataFrame, changes: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFrame:
-    """Merge a later change feed's versions into a stored type-2 history.
+def rows_not_taken(stored: DataFrame, rows: DataFrame, id_col: str) -> DataFrame:
+    """Feed rows later than the last one that the stored history has taken in for their id."""
+    seen = stored.filter("is_current").select(id_col, F.col("taken_until.load_timestamp").alias("_load"),
+                                              F.col("taken_until.update_timestamp").alias("_update"))
+    later = F.col("update_timestamp").isNotNull() & (F.col("_update").isNull() | (F.col("update_timestamp") > F.col("_update")))
+    return rows.join(seen, id_col, "left").filter(
+        F.col("_load").isNull() | (F.col("load_timestamp") > F.col("_load"))
+        | ((F.col("load_timestamp") == F.col("_load")) & later)).drop("_load", "_update")
+
+
+def extend_history(stored: DataFrame, rows: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFrame:
+    """A stored history with later feed rows merged in, as if all had come at once.
 
-    ``changes`` holds versions (as from ``type2_history``) of rows that landed
-    after the stored history. For a touched id the stored current version is
-    closed at the first new version whose values differ and that version is
-    opened; a new version equal to the current one is absorbed. Ids without a
-    stored history are inserted; untouched ids pass through unchanged.
+    The current version of each id in ``rows`` is the row they are compared
+    with first: it is closed when one differs, and that one opens the next.
+    Closed versions and other ids stay as they are.
     """
-    cols = [id_col, *tracked, "effective_start_date", "effective_end_date", "is_current"]
-    touched = changes.select(id_col).distinct()
-    keep = stored.join(touched, id_col, "left_anti").select(*cols)
-    st = stored.join(touched, id_col, "left_semi").select(*cols)
-    combined = st.withColumn("_new", F.lit(0)).unionByName(changes.select(*cols).withColumn("_new", F.lit(1)))
-    w = Window.partitionBy(id_col).orderBy("effective_start_date", "_new")
-    same = None
-    for c in tracked:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = eq if same is None else (same & eq)
-    opens = combined.withColumn("_opens", (F.row_number().over(w) == 1) | ~same).filter("_opens")
-    wd = Window.partitionBy(id_col, "effective_start_date").orderBy(F.col("_new").desc())
-    dedup = opens.withColumn("_r", F.row_number().over(wd)).filter(F.col("_r") == 1)
-    wv = Window.partitionBy(id_col).orderBy("effective_start_date")
-    nxt = F.lead("effective_start_date").over(wv)
-    merged = dedup.select(
-        id_col, *tracked, "effective_start_date",
-        F.coalesce(nxt, F.lit(OPEN_END)).alias("effective_end_date"),
-        nxt.isNull().alias("is_current"),
-    )
-    return keep.unionByName(merged)
+    touched = rows.select(id_col).distinct()
+    current = stored.filter("is_current")
+    open_ = current.join(touched, id_col, "left_semi").select(
+        id_col, *tracked, "taken_until.load_timestamp", "taken_until.update_timestamp",
+        F.col("effective_start_date").alias("_since"))
+    versions = _versions(open_.unionByName(rows.withColumn("_since", F.lit(None).cast("date"))), id_col, tracked)
+    kept = stored.filter(~F.col("is_current")).unionByName(current.join(touched, id_col, "left_anti"))
+    return kept.select(*versions.columns).unionByName(versions)
 
 
 def history_problems(history: DataFrame, id_col: str = "id") -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockroom.context import DEFAULT_RUN_TS
 from stockroom.functions.columns import strip, text
@@ -427,12 +428,14 @@ def raw_row_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
                    .select(F.lit(t).alias("source_table"), "raw_rows") for t in raw])
 
 
-def schema_issues(spark, landed: Mapping[str, object], declared: Mapping[str, object]) -> DataFrame:
+SCHEMA_ISSUES = "table_name string, column_name string, issue string, declared_type string, actual_type string"
+
+
+def schema_differences(landed: Mapping[str, T.StructType], declared: Mapping[str, T.StructType]) -> list[tuple]:
     """Column-level differences between landed and declared schemas (names compared case-insensitively).
 
-    ``landed`` and ``declared`` map table names to ``StructType``s; only the
-    schemas are compared, so no data is read. One row per MISSING, EXTRA or
-    TYPE_MISMATCH column.
+    Only the schemas are compared, so no data is read. One row, as in
+    ``SCHEMA_ISSUES``, per MISSING, EXTRA or TYPE_MISMATCH column.
     """
     rows = []
     for table, want in declared.items():
@@ -447,15 +450,7 @@ def schema_issues(spark, landed: Mapping[str, object], declared: Mapping[str, ob
         for name, f in have.items():
             if name not in want_by:
                 rows.append((table, f.name, "EXTRA", None, f.dataType.simpleString()))
-    schema = "table_name string, column_name string, issue string, declared_type string, actual_type string"
-    return spark.createDataFrame(rows, schema)
-
-
-def quarantine_flags(df: DataFrame, issues_for_table: int) -> DataFrame:
-    """Score a landed batch: 0 and quarantined when its schema differs from the declaration, else 100."""
-    bad = issues_for_table > 0
-    return df.withColumns({"data_quality_score": F.lit(0 if bad else 100).cast("int"),
-                           "is_quarantined": F.lit(bad)})
+    return rows
 
 
 # DuckDB statement of row_scores over the raw tables, for tests.

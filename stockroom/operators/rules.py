@@ -202,7 +202,3 @@ def keep_latest(df: DataFrame, table: str, keys: Sequence[str], record_key: Sequ
         F.lit("OPEN").alias("resolution_status"),
     )
     return survivors, errors
-
-
-def trimmed_upper(c: str) -> Column:
-    return F.upper(strip(c))

@@ -213,3 +213,16 @@ class SilverLayer:
     def _build(self, e: str) -> SilverResult:
         parents = {p: self[p] for _, p in PARENTS.get(e, [])}
         return build_silver(e, self.raw[e], parents, self.as_of)
+
+
+class StoredSilver:
+    """Silver entities that are stored already, with the errors of the run that stored them."""
+
+    def __init__(self, entities: Mapping[str, DataFrame], error_log: DataFrame):
+        self.entities, self.error_log = entities, error_log
+
+    def __getitem__(self, entity: str) -> DataFrame:
+        return self.entities[entity]
+
+    def errors(self) -> DataFrame:
+        return self.error_log

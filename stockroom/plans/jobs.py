@@ -20,12 +20,15 @@ from stockroom.context import DEFAULT_AS_OF, RunContext
 from stockroom.functions.columns import utc_date
 from stockroom.operators import quality as QA
 from stockroom.operators import rules as R
-from stockroom.operators.silver import SilverResult
+from stockroom.operators.dimensions import extend_history, feed_rows, first_history, rows_not_taken
+from stockroom.operators.silver import SilverResult, StoredSilver
 from stockroom.plans.pipeline import GOLD_ORDER, Pipeline
-from stockroom.schemas import LOAD_ORDER, SILVER_KEYS, first_column
+from stockroom.plans.run_log import RunLog
+from stockroom.schemas import LOAD_ORDER, RAW_SCHEMAS, SILVER_KEYS, first_column
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources import tables as TB
-from stockroom.sources.raw import read_raw, read_table, write_table
+from stockroom.sources.buckets import plan_merge, read_stored, table_exists
+from stockroom.sources.raw import read_landed, read_raw, read_table, write_table
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -33,108 +36,142 @@ def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _append_audit(spark: SparkSession, out_dir: str, rows: list[tuple], schema: str) -> None:
-    _rows(spark, rows, schema).coalesce(1).write.mode("append").parquet(f"{out_dir}/audit_log")
-
-
 # Bronze ---------------------------------------------------------------------------------------------------------
 
 BRONZE_RESULT = ("source_table string, target_table string, records_read long, records_written long, "
                  "pipeline_status string, data_quality_score double")
 
 
+class SchemaMismatch(ValueError):
+    """A landed batch differs from its declared schema."""
+
+
+def quarantine_mismatch(spark: SparkSession, source_dir: str, table: str, out_dir: str) -> list[tuple]:
+    """Differences between a landed batch and its declared schema; a batch with any is copied to quarantine.
+
+    The copy holds every row as it landed, with score 0.
+    """
+    landed = read_landed(spark, source_dir, table)
+    issues = QA.schema_differences({table: landed.schema}, {table: RAW_SCHEMAS[table]})
+    if issues:
+        write_table(landed.withColumn("data_quality_score", F.lit(0)), f"{out_dir}/quarantine/{table}")
+    return issues
+
+
+def schema_check(spark: SparkSession, source_dir: str, out_dir: str, tables: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """One row per column in which a landed table differs from its declaration; such batches go to quarantine."""
+    return _rows(spark, [i for t in tables for i in quarantine_mismatch(spark, source_dir, t, out_dir)], QA.SCHEMA_ISSUES)
+
+
 def bronze_ingest(spark: SparkSession, source_dir: str, out_dir: str, run_id: str,
-                  tables: Sequence[str] = LOAD_ORDER) -> DataFrame:
+                  tables: Sequence[str] = LOAD_ORDER, log: RunLog | None = None) -> DataFrame:
     """Copy each landed table to ``bz_<table>`` with run metadata; a table that fails is logged and skipped.
 
     Every table is read with its declared schema and overwritten (never
-    appended), so a rerun leaves the same Bronze tables. Alongside each
-    copy the job writes the table's per-column null profile and appends one
-    audit row.
+    appended), so a rerun leaves the same Bronze tables. A batch with another
+    schema goes to quarantine instead and counts as failed. Alongside each copy
+    the job writes the table's per-column null profile and appends one audit row.
     """
+    log = log or RunLog(spark, f"{out_dir}/audit_log", run_id)
     results = []
     for t in tables:
         target = f"bz_{t}"
         try:
-            raw = read_raw(spark, source_dir, t)
-            rows = write_table(raw.select("*", F.lit("ACTIVE").alias("record_status"),
-                                          F.lit(100).cast("int").alias("data_quality_score"),
-                                          F.lit(run_id).alias("run_id")), f"{out_dir}/{target}")
-            results.append((t, target, rows, rows, "SUCCESS", 100.0 if rows else 0.0))
-        except Exception as err:  # a missing or unreadable table is logged; the others still load
+            with log.table("BRONZE", target) as entry:
+                entry |= {"records_read": 0, "records_written": 0, "data_quality_score": 0.0}
+                if issues := quarantine_mismatch(spark, source_dir, t, out_dir):
+                    raise SchemaMismatch(f"{t}: " + ", ".join(f"{i[1]} {i[2]}" for i in issues))
+                raw = read_raw(spark, source_dir, t)
+                rows = write_table(raw.select("*", F.lit("ACTIVE").alias("record_status"),
+                                              F.lit(100).cast("int").alias("data_quality_score"),
+                                              F.lit(run_id).alias("run_id")), f"{out_dir}/{target}")
+                entry |= {"records_read": rows, "records_written": rows, "records_rejected": 0,
+                          "data_quality_score": 100.0 if rows else 0.0}
+        except Exception:  # a missing or unreadable table is in the log; the others still load
             results.append((t, target, 0, 0, "FAILED", 0.0))
-            _append_audit(spark, out_dir, [(run_id, t, "FAILED", str(err))],
-                          "run_id string, source_table string, status string, error_message string")
             continue
+        results.append((t, target, rows, rows, "SUCCESS", entry["data_quality_score"]))
         # Outside the guard: an error in the profile is a fault of the job, not of the table.
-        stored = read_table(spark, f"{out_dir}/{target}").select(*raw.columns)
-        QA.null_profile({t: stored}).write.mode("overwrite").parquet(f"{out_dir}/null_profile/{t}")
-        _append_audit(spark, out_dir, [(run_id, t, "SUCCESS", None)],
-                      "run_id string, source_table string, status string, error_message string")
+        QA.null_profile({t: stored_bronze(spark, out_dir, t)}).write.mode("overwrite").parquet(f"{out_dir}/null_profile/{t}")
     return _rows(spark, results, BRONZE_RESULT)
 
 
+def stored_bronze(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A table as it landed, read from its Bronze copy."""
+    return read_table(spark, f"{out_dir}/bz_{table}").select(*RAW_SCHEMAS[table].fieldNames())
+
+
 # Silver and Gold ------------------------------------------------------------------------------------------------
 
 SILVER_RESULT = ("entity string, records_read long, records_valid long, records_rejected long, "
                  "data_quality_score double")
 
 
-def silver_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunContext | None = None) -> DataFrame:
+def silver_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunContext | None = None,
+                   raw: Mapping[str, DataFrame] | None = None, log: RunLog | None = None) -> DataFrame:
     """Validate and upsert all twelve entities into ``si_<entity>``, parents first, with error and audit logs.
 
     Each entity is upserted on its key and read back before its children are
     validated against it. Violations are appended to the error log and one
     audit row per entity to the audit log; a rerun over the same input
-    leaves every Silver table unchanged.
+    leaves every Silver table unchanged. ``raw`` gives tables to read instead
+    of those in ``source_dir``.
     """
     ctx = ctx or RunContext()
-    counts: dict[str, tuple[int, int]] = {}
+    log = log or RunLog(spark, f"{out_dir}/audit_log", ctx.run_id)
+    results = []
 
     def store(entity: str, res: SilverResult) -> DataFrame:
         path = f"{out_dir}/si_{entity}"
-        TB.upsert(spark, path, res.valid, SILVER_KEYS[entity])
-        write_table(res.errors.withColumns({"run_id": F.lit(ctx.run_id), "error_timestamp": F.lit(ctx.run_ts)}), f"{out_dir}/error_log", mode="append")
-        return read_table(spark, path)
-
-    p = Pipeline(spark, source_dir, ctx, silver_hook=store)
-    rows = []
+        with log.table("SILVER", f"si_{entity}") as entry:
+            stats = TB.upsert(spark, path, res.valid, SILVER_KEYS[entity])
+            stamped = res.errors.withColumns({"run_id": F.lit(ctx.run_id), "error_timestamp": F.lit(ctx.run_ts)})
+            write_table(stamped, f"{out_dir}/error_log", mode="append")
+            n_read, n_valid = p.raw[entity].count(), stats["rows_inserted"] + stats["rows_updated"]
+            entry |= {"records_read": n_read, "records_written": stats["rows_after"], "records_rejected": n_read - n_valid,
+                      "data_quality_score": 100.0 * n_valid / n_read if n_read else 0.0}
+        results.append((entity, n_read, n_valid, n_read - n_valid, entry["data_quality_score"]))
+        return read_stored(spark, path)
+
+    p = Pipeline(spark, source_dir, ctx, silver_hook=store, raw_overrides=dict(raw or {}))
     for e in LOAD_ORDER:
-        valid = p.silver[e]
-        n_read = p.raw[e].count()
-        n_valid = valid.count()
-        score = 100.0 * n_valid / n_read if n_read else 0.0
-        counts[e] = (n_read, n_valid)
-        rows.append((e, n_read, n_valid, n_read - n_valid, score))
-    _append_audit(spark, out_dir, [(ctx.run_id, e, r, v) for e, (r, v) in counts.items()],
-                  "run_id string, entity string, records_read long, records_valid long")
-    return _rows(spark, rows, SILVER_RESULT)
-
-
-# How each Gold table is partitioned on disk: facts by day, monthly summaries by month.
-GOLD_PARTITIONS: dict[str, list[str]] = {
-    "inventory_movement_fact": ["date_key"],
-    "sales_fact": ["date_key"],
-    "monthly_sales_summary": ["year_month"],
-    "monthly_inventory_summary": ["inventory_month"],
-    "daily_inventory_summary": ["month"],
+        p.silver[e]
+    return _rows(spark, results, SILVER_RESULT)
+
+
+# How each Gold table is partitioned on disk: facts by day, summaries by month.
+GOLD_PARTITIONS: dict[str, str] = {
+    "inventory_movement_fact": "date_key",
+    "sales_fact": "date_key",
+    "monthly_sales_summary": "year_month",
+    "monthly_inventory_summary": "inventory_month",
+    "daily_inventory_summary": "month",
+    "daily_order_summary": "month",
 }
 
 
-def gold_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunContext | None = None) -> DataFrame:
+def gold_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunContext | None = None,
+                 raw: Mapping[str, DataFrame] | None = None, silver: StoredSilver | None = None,
+                 log: RunLog | None = None) -> DataFrame:
     """Write every Gold table in order (dimensions, facts, summaries), each read back before its dependants.
 
-    Silver is stored once under ``silver`` and read from there. Rows that the facts leave out are in
-    ``fact_errors``, which holds those of the latest refresh. Returns one audit row per table with the rows written.
+    Without ``silver`` it is built from the raw tables, stored once under ``silver`` and read from there. Rows
+    that the facts leave out are in ``fact_errors``, which holds those of the latest refresh. Returns one audit
+    row per table with the rows written.
     """
     ctx = ctx or RunContext()
+    log = log or RunLog(spark, f"{out_dir}/audit_log", ctx.run_id)
     written: dict[str, int] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        parts = GOLD_PARTITIONS.get(name, [])
-        # The daily summary has no month of its own; on disk it is laid out by the one its day lies in.
-        laid_out = df.withColumn("month", F.floor(F.col("date_key") / 100)) if "month" in parts else df
-        written[name] = write_table(laid_out, f"{out_dir}/{name}", partition_by=parts or None)
+        part = GOLD_PARTITIONS.get(name)
+        laid_out = df
+        if part == "month":  # daily summaries have no month of their own; on disk it is the one their day lies in
+            day = F.floor(F.col("date_key") / 100) if "date_key" in df.columns else F.date_format("order_date", "yyyyMM")
+            laid_out = df.withColumn(part, day.cast("int"))
+        with log.table("GOLD", name) as entry:
+            written[name] = write_table(laid_out, f"{out_dir}/{name}", partition_by=[part] if part else None)
+            entry["records_written"] = written[name]
         stored = read_table(spark, f"{out_dir}/{name}")
         # Partition columns come back last and with inferred types; restore order and types.
         return stored.select(*[F.col(c).cast(t).alias(c) for c, t in df.dtypes])
@@ -143,16 +180,72 @@ def gold_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunCon
         write_table(res.valid, f"{out_dir}/silver/{entity}")
         return read_table(spark, f"{out_dir}/silver/{entity}")
 
-    p = Pipeline(spark, source_dir, ctx, silver_hook=store_silver, gold_hook=store)
+    p = Pipeline(spark, source_dir, ctx, silver_hook=store_silver, gold_hook=store, raw_overrides=dict(raw or {}), silver=silver)
     for name in GOLD_ORDER:
         p.gold(name)
     write_table(p.fact_errors().withColumns({"run_id": F.lit(ctx.run_id), "error_timestamp": F.lit(ctx.run_ts)}),
                 f"{out_dir}/fact_errors")
     rows = [(name, written[name], "SUCCESS") for name in GOLD_ORDER]
-    _append_audit(spark, out_dir, rows, "target_table string, records_written long, pipeline_status string")
     return _rows(spark, rows, "target_table string, records_written long, pipeline_status string")
 
 
+def full_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunContext | None = None) -> DataFrame:
+    """Refresh Bronze, then Silver from the stored Bronze tables, then Gold from the stored Silver tables.
+
+    All layers share one audit log, ``audit_log``; the run's rows in it are returned, one per table. A table
+    that could not be loaded into Bronze stops the run before Silver.
+    """
+    ctx = ctx or RunContext()
+    log = RunLog(spark, f"{out_dir}/audit_log", ctx.run_id)
+    bronze, silver = f"{out_dir}/bronze", f"{out_dir}/silver"
+    failed = bronze_ingest(spark, source_dir, bronze, ctx.run_id, log=log).filter("pipeline_status = 'FAILED'").collect()
+    if failed:
+        raise RuntimeError(f"not loaded into Bronze: {', '.join(r.source_table for r in failed)}; see {log.path}")
+    landed = {t: stored_bronze(spark, bronze, t) for t in LOAD_ORDER}
+    silver_refresh(spark, source_dir, silver, ctx, raw=landed, log=log)
+    errors = read_table(spark, f"{silver}/error_log").filter(F.col("run_id") == ctx.run_id).drop("run_id", "error_timestamp")
+    stored = StoredSilver({t: read_stored(spark, f"{silver}/si_{t}") for t in LOAD_ORDER}, errors)
+    gold_refresh(spark, source_dir, f"{out_dir}/gold", ctx, raw=landed, silver=stored, log=log)
+    return log.rows().drop("error_message")
+
+
+HISTORY_RESULT = ("history_name string, versions_before long, versions_after long, versions_opened long, "
+                  "versions_closed long, keys_added long")
+
+
+def merge_history(spark: SparkSession, path: str, name: str, feed: DataFrame, id_col: str,
+                  tracked: Sequence[str]) -> tuple:
+    """Merge a delivery of a change feed into the type-2 history stored at ``path``; see ``HISTORY_RESULT``.
+
+    Deliveries must come in the order they landed. Rows that the history has
+    taken in before are passed over, and only buckets with new ones are rewritten.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = feed_rows(feed, id_col, tracked)
+    before = 0
+    if table_exists(spark, path):
+        stored = read_stored(spark, path)
+        before, rows = stored.count(), rows_not_taken(stored, rows, id_col)
+    rows = rows.checkpoint(eager=True)
+    if rows.isEmpty():
+        return name, before, before, 0, 0, 0
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return extend_history(stored, new, id_col, tracked) if before else first_history(new, id_col, tracked)
+
+    plan = plan_merge(spark, path, rows, [id_col], merge)
+    keys = plan.merged.select(id_col).distinct().count()
+    closed = 0
+    if before:
+        version = [id_col, *tracked, "effective_start_date"]
+        current = [df.filter("is_current").select(*version) for df in (plan.stored, plan.merged)]
+        closed = current[0].subtract(current[1]).count()
+        keys -= plan.stored.select(id_col).distinct().count()
+    opened = plan.merged.count() - (plan.stored.count() if before else 0)
+    plan.write()
+    return name, before, before + opened, opened, closed, keys
+
+
 # Stored-table upkeep -------------------------------------------------------------------------------------------
 
 
@@ -249,21 +342,22 @@ def erasure_intake(spark: SparkSession, requests: DataFrame, customers: DataFram
 # Merges -------------------------------------------------------------------------------------------------------
 
 
+def _append_counts(spark: SparkSession, path: str, stats: Mapping[str, int]) -> None:
+    rows = _rows(spark, [(stats["rows_inserted"], stats["rows_updated"])], "rows_inserted long, rows_updated long")
+    rows.coalesce(1).write.mode("append").parquet(path.rstrip("/") + "_audit/audit_log")
+
+
 def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert ``source`` into the table at ``path`` (a repeated source key fails first); return the table."""
-    stats = TB.upsert(spark, path, source, keys)
-    _append_audit(spark, path.rstrip("/") + "_audit", [(stats["rows_inserted"], stats["rows_updated"])],
-                  "rows_inserted long, rows_updated long")
-    return read_table(spark, path)
+    _append_counts(spark, path, TB.upsert(spark, path, source, keys))
+    return read_stored(spark, path)
 
 
 def load_newer(spark: SparkSession, path: str, staging: DataFrame, keys: Sequence[str],
                watermark_col: str = "load_date") -> DataFrame:
     """Incremental load: upsert staging rows newer than the table's latest ``watermark_col``; return the table."""
-    stats = TB.load_incremental(spark, path, staging, keys, watermark_col)
-    _append_audit(spark, path.rstrip("/") + "_audit", [(stats["rows_inserted"], stats["rows_updated"])],
-                  "rows_inserted long, rows_updated long")
-    return read_table(spark, path)
+    _append_counts(spark, path, TB.load_incremental(spark, path, staging, keys, watermark_col))
+    return read_stored(spark, path)
 
 
 def append_with_new_columns(spark: SparkSession, batch: DataFrame, path: str, declared) -> DataFrame:

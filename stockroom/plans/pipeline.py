@@ -18,7 +18,7 @@ from stockroom.context import DEFAULT_AS_OF, RunContext
 from stockroom.operators import dimensions as D
 from stockroom.operators import facts as FX
 from stockroom.operators import summaries as S
-from stockroom.operators.silver import SilverLayer, SilverResult
+from stockroom.operators.silver import SilverLayer, SilverResult, StoredSilver
 from stockroom.sources.raw import RawTables
 
 # Gold tables in build order: dimensions, then facts, then summaries.
@@ -36,12 +36,12 @@ class Pipeline:
     def __init__(self, spark: SparkSession, source_dir: str, ctx: RunContext | None = None,
                  silver_hook: Callable[[str, SilverResult], DataFrame] | None = None,
                  gold_hook: Callable[[str, DataFrame], DataFrame] | None = None,
-                 raw_overrides: dict[str, DataFrame] | None = None):
+                 raw_overrides: dict[str, DataFrame] | None = None, silver: StoredSilver | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.ctx = ctx or RunContext()
         self.raw = RawTables(spark, source_dir, raw_overrides)
-        self.silver = SilverLayer(self.raw, self.ctx.as_of, materialize=silver_hook)
+        self.silver = silver or SilverLayer(self.raw, self.ctx.as_of, materialize=silver_hook)
         self.gold_hook = gold_hook
         self._gold: dict[str, DataFrame] = {}
         self._sales_lines: DataFrame | None = None

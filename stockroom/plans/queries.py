@@ -542,10 +542,10 @@ def quality_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    from stockroom.schemas import RAW_SCHEMAS
+    """Columns in which landed tables differ from their declaration; such batches go to quarantine."""
+    from stockroom.plans import jobs
 
-    landed = {t: read_landed(spark, source_dir, t).schema for t in LOAD_ORDER}
-    return QA.schema_issues(spark, landed, {t: RAW_SCHEMAS[t] for t in LOAD_ORDER})
+    return jobs.schema_check(spark, source_dir, _ws(spark, "landing"))
 
 
 def encrypt_customer_contacts(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
@@ -601,6 +601,13 @@ def erasure_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.erasure_intake(spark, requests, _p(spark, source_dir).raw["customers"], _ws(spark, "requests"))
 
 
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit rows of one run through Bronze, Silver and Gold."""
+    from stockroom.plans import jobs
+
+    return jobs.full_refresh(spark, source_dir, _ws(spark, "layers"))
+
+
 def archive_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.plans import jobs
 

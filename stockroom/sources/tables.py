@@ -1,15 +1,17 @@
 """Stored tables: upsert, incremental load, schema-evolving append and table upkeep.
 
-Tables are Parquet folders. A merge builds the complete new content first and
-pins it with a reliable ``checkpoint()`` (in the folder the cluster names in
-``spark.checkpoint.dir``) before the stored folder is overwritten, so the
-write never reads the files it replaces and a lost executor recomputes from
-the checkpoint, not from a half-written table.
+Tables are Parquet folders; those merged into by key are stored in hash buckets
+(see :mod:`stockroom.sources.buckets`). A merge builds the complete new content
+of the buckets it touches first and pins it with a reliable ``checkpoint()`` (in
+the folder the cluster names in ``spark.checkpoint.dir``) before they are
+overwritten, so the write never reads the files it replaces and a lost executor
+recomputes from the checkpoint, not from a half-written table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,22 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.session import ensure_checkpoint_dir
+from stockroom.sources.buckets import plan_merge, read_stored, table_exists
 
 
 class DuplicateKeyError(ValueError):
     """A merge source holds a key more than once."""
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if table_exists(spark, path):
-        return spark.read.parquet(path)
+        return read_stored(spark, path)
     return spark.createDataFrame([], schema)
 
 
@@ -50,28 +46,25 @@ def assert_unique(source: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"merge source repeats key {[repeated[0][k] for k in keys]}")
 
 
-def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
-           partition_by: Sequence[str] = ()) -> dict[str, int]:
-    """Merge ``source`` into the table at ``path`` by ``keys``; the table is replaced only once the result is complete.
+def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    """Merge ``source`` into the bucketed table at ``path`` by ``keys``, rewriting only the buckets it touches.
 
     Returns rows inserted, updated and the table's rows after the merge. A
     source with a repeated key raises before anything is written.
     """
-    assert_unique(source, keys)
     ensure_checkpoint_dir(spark)
-    stored = read_or_empty(spark, path, source.schema)
-    matched = stored.select(*keys).withColumn("_matched", F.lit(True))
+    source = source.checkpoint(eager=True)
+    assert_unique(source, keys)
     obs = Observation("upsert")
-    flagged = source.join(matched, list(keys), "left").observe(
-        obs, F.sum(F.when(F.col("_matched"), 1).otherwise(0)).alias("updated"), F.count(F.lit(1)).alias("incoming"))
-    merged = merge_upsert(stored, flagged.drop("_matched"), keys).checkpoint(eager=True)
-    got = obs.get
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    updated = int(got.get("updated") or 0)
-    incoming = int(got.get("incoming") or 0)
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        matched = stored.select(*keys).withColumn("_matched", F.lit(True))
+        flagged = batch.join(matched, list(keys), "left").observe(
+            obs, F.sum(F.when(F.col("_matched"), 1).otherwise(0)).alias("updated"), F.count(F.lit(1)).alias("incoming"))
+        return merge_upsert(stored, flagged.drop("_matched").select(*batch.columns), keys)
+
+    plan_merge(spark, path, source, keys, merge).write()
+    updated, incoming = int(obs.get.get("updated") or 0), int(obs.get.get("incoming") or 0)
     return {"rows_inserted": incoming - updated, "rows_updated": updated,
             "rows_after": spark.read.parquet(path).count()}
 
@@ -174,9 +167,9 @@ def table_stats(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     count, plus column statistics), then counted from its statistics.
     """
     rows = []
+    prefix = f"row_counts_{uuid.uuid4().hex}"  # no table of anyone else has such a name
     for name, path in tables.items():
-        ident = f"stats_{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        ident = f"{prefix}_{name}"
         spark.catalog.createTable(ident, path=path, source="parquet")
         spark.sql(f"ANALYZE TABLE {ident} COMPUTE STATISTICS FOR ALL COLUMNS")
         stats = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").filter(F.col("col_name") == "Statistics")

@@ -3,11 +3,10 @@
 The stream reads a folder with the declared schema (no inference) and a
 checkpoint, so a stopped query resumes where it left off and never takes a
 file twice. Each micro-batch is merged by key, the latest ``load_timestamp``
-winning (ties are exact copies). The target is partitioned by a hash bucket
-of the key: a batch reads and rewrites only the buckets its keys fall in
-(dynamic partition overwrite), so the cost of a batch follows the batch, not
-the whole table. Every batch appends one audit row keyed by its batch id;
-re-running a batch after a failure is harmless because the merge is
+winning (ties are exact copies). The target is stored in hash buckets of the
+key: a batch reads and rewrites only the buckets its keys fall in, so the cost
+of a batch follows the batch, not the whole table. Every batch has one audit
+row under its batch id; re-running a batch after a failure is harmless because the merge is
 idempotent.
 """
 
@@ -15,20 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.session import ensure_checkpoint_dir
-from stockroom.sources.tables import table_exists
-
-BUCKET = "_bucket"
-
-
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """Stable hash bucket of the key columns."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
+from stockroom.sources.buckets import FIRST_BUCKETS, plan_merge, read_stored
 
 def merge_latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_col: str = "load_timestamp") -> DataFrame:
     """Stored rows replaced by the batch's latest row per key when that row is as late or later; new keys added."""
@@ -47,24 +38,17 @@ def merge_latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, keys: Sequence[str],
                  buckets: int, audit_path: str) -> None:
-    """Merge one micro-batch into the bucketed table at ``target`` and append its audit row."""
+    """Merge one micro-batch into the bucketed table at ``target`` and write its audit row."""
     ensure_checkpoint_dir(spark)
-    staged = batch.withColumn(BUCKET, key_bucket(keys, buckets)).checkpoint(eager=True)
-    if table_exists(spark, target):
-        touched = staged.select(BUCKET).distinct()
-        stored = spark.read.parquet(target).join(touched, BUCKET, "left_semi")
-    else:
-        stored = spark.createDataFrame([], staged.schema)
-    merged = merge_latest(stored, staged, keys).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    audit = staged.agg(F.count(F.lit(1)).cast("long").alias("rows_received")).select(
-        F.lit(batch_id).cast("long").alias("batch_id"), "rows_received", F.current_timestamp().alias("processed_at"))
-    audit.coalesce(1).write.mode("append").parquet(audit_path)
+    staged = batch.checkpoint(eager=True)
+    plan_merge(spark, target, staged, keys, lambda stored, rows: merge_latest(stored, rows, keys), buckets).write()
+    audit = staged.agg(F.count(F.lit(1)).cast("long").alias("rows_received")).withColumn("processed_at", F.current_timestamp())
+    # A batch that is processed again replaces its own audit row.
+    audit.coalesce(1).write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
 
 
 def stream_upsert(spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str,
-                  keys: Sequence[str], buckets: int = 64, files_per_batch: int | None = None) -> None:
+                  keys: Sequence[str], buckets: int = FIRST_BUCKETS, files_per_batch: int | None = None) -> None:
     """Process every file landed in ``landing_dir`` so far, upserting each batch into ``target``; then stop.
 
     Runs with the available-now trigger: it takes what has landed, in
@@ -86,4 +70,4 @@ def stream_upsert(spark: SparkSession, landing_dir: str, schema: T.StructType, t
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The stream's target table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+    return read_stored(spark, target)
