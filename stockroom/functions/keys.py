@@ -182,3 +182,22 @@ def latest_before(df: DataFrame, feed: DataFrame, keys: Sequence[str], time_col:
     both = rows.unionByName(known, allowMissingColumns=True)
     made = carried(both, keys, [time_col, "_side", "_spread", "_n"], before={"_latest": "_feed"}, partitions=partitions)
     return made.filter(F.col("_side") == 1).select("_row.*", *[F.col("_latest")[c].alias(c) for c in values])
+
+
+def running_sum_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value_col: str, out_col: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = running total of ``value_col`` within each key, in ``order`` (unique within a key).
+
+    As in :func:`carried`, a key with very many rows spans several range
+    partitions, and each starts from the total that the earlier ones hand on.
+    Keys must not be NULL.
+    """
+    located = _range_located(df, [*(F.col(k) for k in keys), *order], partitions)
+    inside = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition at most, as only its first key can have begun in an earlier one.
+    handed = (located.groupBy("_pid", *keys).agg(F.sum(value_col).alias("_sum"))
+              .select("_pid", *keys, F.sum("_sum").over(parts).alias("_handed")).filter(F.col("_handed").isNotNull()))
+    return (located.withColumn(out_col, F.sum(value_col).over(inside))
+            .join(F.broadcast(handed), ["_pid", *keys], "left")
+            .withColumn(out_col, F.col(out_col) + F.coalesce("_handed", F.lit(0))).select(*df.columns, out_col))

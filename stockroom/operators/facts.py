@@ -219,6 +219,34 @@ def purchase_order_fact(silver_pos: DataFrame, supplier_dim: DataFrame, product_
     )
 
 
+def missing_keys(fact: DataFrame, table: str, record: str, keys: dict[str, str]) -> DataFrame:
+    """Gold error rows for fact rows without a dimension key: one per row and missing key.
+
+    ``keys`` maps each key column to the natural id that found no current dimension row.
+    """
+    lacking = F.filter(F.array(*[F.struct(F.lit(key).alias("column_name"), text(natural).alias("actual_value"),
+                                          F.col(key).isNull().alias("_missing")) for key, natural in keys.items()]),
+                       lambda k: k["_missing"])
+    return fact.select(text(record).alias("record_identifier"), F.explode(lacking).alias("k")).select(
+        F.lit(table).alias("table_name"), F.lit("MISSING_DIMENSION_KEY").alias("error_type"), F.lit("HIGH").alias("error_severity"),
+        "k.column_name", "record_identifier", "k.actual_value", F.lit("OPEN").alias("resolution_status"))
+
+
+def gold_errors(movement_fact: DataFrame, purchase_fact: DataFrame, silver_pos: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Every fact row that lacks a dimension key, and every Silver row that a fact left out (``dropped``)."""
+    ids = ["supplier_id", "product_id", "warehouse_id"]
+    keys = {i.replace("_id", "_key"): i for i in ids}
+    lacking = purchase_fact.filter(" OR ".join(f"{k} IS NULL" for k in keys)).select("po_id", *keys)
+    purchases = lacking.join(silver_pos.select("po_id", *ids), "po_id")
+    left_out = dropped.select(
+        F.col("source_table").alias("table_name"), F.lit("MISSING_DIMENSION_KEY").alias("error_type"),
+        F.col("severity_level").alias("error_severity"), F.col("error_column").alias("column_name"), "record_identifier",
+        F.col("error_value").alias("actual_value"), "resolution_status")
+    return (missing_keys(movement_fact, "stock_movement_fact", "movement_id",
+                         {"product_key": "product_id", "warehouse_key": "warehouse_id"})
+            .unionByName(missing_keys(purchases, "purchase_order_fact", "po_id", keys)).unionByName(left_out))
+
+
 def sales_profit(sales: DataFrame, silver_movements: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Cost and gross profit of every sales line at the product's unit cost at the time of sale.
 

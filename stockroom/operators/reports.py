@@ -458,6 +458,68 @@ def supplier_scorecard(silver_pos: DataFrame) -> DataFrame:
     )
 
 
+def supplier_lead_time_drift(silver_pos: DataFrame) -> DataFrame:
+    """Delays and lead times per supplier and month of delivery, and whether the lead times are lengthening.
+
+    The drift is the slope of a line through the monthly mean lead times, in
+    days per calendar month, each month with deliveries counting the same.
+    """
+    month = F.trunc("received_date", "month")
+    monthly = silver_pos.filter(F.col("received_date").isNotNull()).groupBy("supplier_id", month.alias("received_month")).agg(
+        F.count(F.lit(1)).alias("received_orders"),
+        F.avg(F.datediff("received_date", "expected_date").cast("double")).alias("mean_delay_days"),
+        F.avg(F.datediff("received_date", "order_date").cast("double")).alias("mean_lead_time_days"))
+    place = (F.year("received_month") * 12 + F.month("received_month")).cast("double")
+    slope = F.round(F.regr_slope("mean_lead_time_days", place).over(Window.partitionBy("supplier_id")), 4)
+    return monthly.withColumn("drift", slope).withColumn("lengthening", F.coalesce(F.col("drift") > 0, F.lit(False)))
+
+
+# The limits of each company-wide figure: an alert is raised below the first or above the second.
+KPI_LIMITS: dict[str, tuple[float | None, float | None]] = {
+    "DAYS_OF_INVENTORY": (7, None), "BELOW_MINIMUM_PCT": (None, None), "OVERSTOCK_PCT": (None, None),
+    "ON_TIME_PCT": (85, None), "FULFILMENT_PCT": (None, None), "DEFECT_PCT": (None, 5), "LEAD_TIME_DAYS": (None, None),
+    "TURNOVER": (4, None), "UTILIZATION_PCT": (60, 85), "FORECAST_ACCURACY_PCT": (70, None),
+}
+
+
+def kpi_summary(days: DataFrame, status: DataFrame, silver_pos: DataFrame, turnover: DataFrame, utilization: DataFrame,
+                accuracy: DataFrame) -> DataFrame:
+    """Company-wide figures from the detailed reports, with an alert where one breaks its limit.
+
+    Takes the outputs of ``days_of_inventory``, ``stock_status``, ``inventory_turnover``,
+    ``warehouse_utilization`` and ``forecast_accuracy``, and the Silver purchase orders.
+    """
+    def share(part: str, whole: str) -> F.Column:
+        return F.try_divide(F.sum(part).cast("double"), F.sum(whole).cast("double"))
+
+    def capped(c: F.Column) -> F.Column:
+        return F.when(c > 1, 1.0).otherwise(c)
+
+    everyone = supplier_scorecard(silver_pos.withColumn("supplier_id", F.lit(0)))  # one row
+    figures = [
+        (days, {"DAYS_OF_INVENTORY": share("quantity_available", "avg_daily_sales")}),
+        (status, {"BELOW_MINIMUM_PCT": 100 * share("below_count", "pairs"),
+                  "OVERSTOCK_PCT": 100 * share("overstocked_count", "pairs")}),
+        (everyone, {"ON_TIME_PCT": 100 * F.max("on_time_rate"), "FULFILMENT_PCT": 100 * F.max("fulfilment_rate"),
+                    "DEFECT_PCT": 100 * F.max("defect_rate"), "LEAD_TIME_DAYS": F.max("lead_time_mean")}),
+        (turnover.filter(F.col("average_inventory_value") > 0),
+         {"TURNOVER": share("cost_of_goods_sold", "average_inventory_value")}),
+        (utilization, {"UTILIZATION_PCT": 100 * share("total_inventory", "capacity")}),
+        (accuracy, {"FORECAST_ACCURACY_PCT": 100 * (1 - capped(share("abs_error", "actual_total")))}),
+    ]
+    rows = None
+    for df, made in figures:
+        one = df.agg(*[v.cast("double").alias(k) for k, v in made.items()])
+        flat = one.select(F.explode(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).alias("value")) for k in made])).alias("r"))
+        rows = flat.select("r.*") if rows is None else rows.unionByName(flat.select("r.*"))
+    broken = F.lit(False)
+    for name, (low, high) in KPI_LIMITS.items():
+        for limit, outside in ((low, F.col("value") < low), (high, F.col("value") > high)):
+            if limit is not None:
+                broken = broken | ((F.col("kpi") == name) & outside)
+    return rows.withColumn("alert", F.coalesce(broken, F.lit(False)))
+
+
 def inventory_valuation(movement_fact: DataFrame, daily_summary: DataFrame) -> DataFrame:
     day = movement_fact.groupBy(
         "product_id", "warehouse_id", F.col("date_key")

@@ -21,6 +21,7 @@ from stockroom.functions.columns import utc_date
 from stockroom.operators import quality as QA
 from stockroom.operators import rules as R
 from stockroom.operators.dimensions import extend_history, feed_rows, first_history, rows_not_taken
+from stockroom.operators.facts import gold_errors
 from stockroom.operators.silver import SilverResult, StoredSilver
 from stockroom.plans.pipeline import GOLD_ORDER, Pipeline
 from stockroom.plans.run_log import RunLog
@@ -209,6 +210,14 @@ def full_refresh(spark: SparkSession, source_dir: str, out_dir: str, ctx: RunCon
     return log.rows().drop("error_message")
 
 
+def log_gold_errors(spark: SparkSession, p: Pipeline, out_dir: str) -> DataFrame:
+    """Append this run's Gold errors to ``gold_error_log`` with run id and time; return them."""
+    errors = gold_errors(p.movement_fact(), p["purchase_order_fact"], p.silver["purchase_orders"], p.fact_errors())
+    path = f"{out_dir}/gold_error_log"
+    write_table(errors.withColumns({"run_id": F.lit(p.ctx.run_id), "error_timestamp": F.lit(p.ctx.run_ts)}), path, mode="append")
+    return read_table(spark, path).filter(F.col("run_id") == p.ctx.run_id).drop("run_id", "error_timestamp")
+
+
 HISTORY_RESULT = ("history_name string, versions_before long, versions_after long, versions_opened long, "
                   "versions_closed long, keys_added long")
 

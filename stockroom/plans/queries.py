@@ -287,6 +287,80 @@ def stockout_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return run(safety, s["inventory"], s["order_details"], s["customer_orders"], p.as_of)
 
 
+def fifo_stock_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The receipts that the stock on hand still consists of, first in, first out."""
+    from stockroom.operators.replenishment import fifo_stock_layers as run
+
+    p = _p(spark, source_dir)
+    return run(p.silver["stock_movements"], p.as_of)
+
+
+def order_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock allocated to the lines of unshipped orders, oldest order first."""
+    from stockroom.operators.replenishment import order_allocation as run
+
+    p = _p(spark, source_dir)
+    s = p.silver
+    return run(s["customer_orders"], s["order_details"], p.raw["shipments"], s["inventory"])
+
+
+def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What to order now for stock below its seasonally adjusted minimum."""
+    from stockroom.operators.replenishment import replenishment_plan as run
+
+    p = _p(spark, source_dir)
+    s = p.silver
+    return run(s["inventory"], s["stock_levels"], s["suppliers"], s["purchase_orders"], _lines(p), p.as_of)
+
+
+def inventory_snapshot_compare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock on hand per product and warehouse at two dates."""
+    from stockroom.operators.stock_counts import inventory_snapshot_compare as run
+
+    return run(_p(spark, source_dir).raw["inventory"])
+
+
+def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes between stock counts that no recorded movement explains."""
+    from stockroom.operators.stock_counts import stock_reconciliation as run
+
+    raw = _p(spark, source_dir).raw
+    return run(raw["inventory"], raw["stock_movements"])
+
+
+def space_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse space used by each product category."""
+    from stockroom.operators.stock_counts import space_by_category as run
+
+    raw = _p(spark, source_dir).raw
+    return run(raw["warehouses"], raw["inventory"], raw["products"])
+
+
+def supplier_lead_time_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delays and lead times per supplier, and their trend."""
+    return RP.supplier_lead_time_drift(_p(spark, source_dir).silver["purchase_orders"])
+
+
+def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company-wide inventory figures with alerts."""
+    from stockroom.operators.forecasting import forecast_accuracy as accuracy
+
+    p = _p(spark, source_dir)
+    s = p.silver
+    return RP.kpi_summary(
+        RP.days_of_inventory(s["inventory"], s["order_details"], s["customer_orders"], p.as_of),
+        RP.stock_status(s["inventory"], s["stock_levels"]), s["purchase_orders"],
+        RP.inventory_turnover(p.movement_fact(), p["daily_inventory_summary"], p.as_of), p["warehouse_utilization"],
+        accuracy(_lines(p), s["products"]))
+
+
+def gold_error_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows that lack a dimension key or were left out, as appended to the Gold error log."""
+    from stockroom.plans import jobs
+
+    return jobs.log_gold_errors(spark, _p(spark, source_dir), _ws(spark, "gold"))
+
+
 # Data quality ---------------------------------------------------------------------------------------------------
 
 
