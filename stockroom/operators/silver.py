@@ -10,7 +10,7 @@ rejects its children. ``SilverLayer`` wires the entities together lazily.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -103,40 +103,41 @@ def entity_rules(entity: str, as_of: dt.date = DEFAULT_AS_OF, include_fk: bool =
     return rules + [R.update_not_before_load()]
 
 
-def _output(entity: str, d: DataFrame) -> DataFrame:
-    """Standardize the surviving rows into the Silver columns."""
+def standardized(entity: str, survivors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The surviving raw rows in their Silver columns, followed by the columns named in ``carry``."""
+    d, tail = _dates(survivors), [*_TAIL, *carry]
     if entity == "products":
         return d.select("product_id", title_case("product_name").alias("product_name"),
-                        F.upper(strip("category")).alias("category"), "list_price", *_TAIL)
+                        F.upper(strip("category")).alias("category"), "list_price", *tail)
     if entity == "warehouses":
-        return d.select("warehouse_id", title_case("location").alias("location"), "capacity", *_TAIL)
+        return d.select("warehouse_id", title_case("location").alias("location"), "capacity", *tail)
     if entity == "customers":
-        return d.select("customer_id", "customer_name", "email", "contact_number", "region", *_TAIL)
+        return d.select("customer_id", "customer_name", "email", "contact_number", "region", *tail)
     if entity == "suppliers":
         return d.select("supplier_id", "product_id", title_case("supplier_name").alias("supplier_name"),
-                        digits_only("contact_number").alias("contact_number"), "lead_time_days", *_TAIL)
+                        digits_only("contact_number").alias("contact_number"), "lead_time_days", *tail)
     if entity == "customer_orders":
-        return d.select("order_id", "customer_id", "order_date", *_TAIL)
+        return d.select("order_id", "customer_id", "order_date", *tail)
     if entity == "order_details":
         return d.select("order_detail_id", "order_id", "product_id", "warehouse_id", "quantity_ordered",
-                        "unit_price", *_TAIL)
+                        "unit_price", *tail)
     if entity == "shipments":
-        return d.select("shipment_id", "order_id", "shipment_date", "carrier", *_TAIL)
+        return d.select("shipment_id", "order_id", "shipment_date", "carrier", *tail)
     if entity == "order_returns":
         return d.select("return_id", "order_id", "order_detail_id",
                         F.upper(strip("return_reason")).alias("return_reason"), "quantity_returned", "return_date",
-                        *_TAIL)
+                        *tail)
     if entity == "inventory":
-        return d.select("inventory_id", "product_id", "warehouse_id", "quantity_available", *_TAIL)
+        return d.select("inventory_id", "product_id", "warehouse_id", "quantity_available", *tail)
     if entity == "stock_levels":
-        return d.select("stock_level_id", "warehouse_id", "product_id", "reorder_threshold", "safety_stock", *_TAIL)
+        return d.select("stock_level_id", "warehouse_id", "product_id", "reorder_threshold", "safety_stock", *tail)
     if entity == "stock_movements":
         return d.select("movement_id", "product_id", "warehouse_id", "supplier_id", "movement_type", "quantity",
-                        "unit_cost", "movement_timestamp", "reference_number", *_TAIL)
+                        "unit_cost", "movement_timestamp", "reference_number", *tail)
     if entity == "purchase_orders":
         return d.select("po_id", "supplier_id", "product_id", "warehouse_id", "order_date", "expected_date",
                         "received_date", "quantity_ordered", "quantity_received", "defective_quantity", "unit_cost",
-                        F.upper(strip("status")).alias("status"), *_TAIL)
+                        F.upper(strip("status")).alias("status"), *tail)
     raise KeyError(entity)
 
 
@@ -158,7 +159,7 @@ def build_silver(entity: str, raw: DataFrame, parents: Mapping[str, DataFrame],
     for keys, ties in DEDUPE.get(entity, [([record_key[0]], [])]):
         survivors, dup_errors = R.keep_latest(survivors, entity, keys, record_key, ties)
         errors = errors.unionByName(dup_errors)
-    return SilverResult(_output(entity, _dates(survivors)), errors)
+    return SilverResult(standardized(entity, survivors), errors)
 
 
 def row_violations(entity: str, raw: DataFrame, parents: Mapping[str, DataFrame] | None,

@@ -48,7 +48,8 @@ class BucketMerge:
 
     def write(self) -> None:
         mode = "static" if self.whole else "dynamic"
-        (self.merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", mode)
+        # Rebalancing deals rows by bucket too, but lets a bucket with a very frequent key be written by several tasks.
+        (self.merged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(BUCKET).parquet(self.path))
 
 
