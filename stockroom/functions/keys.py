@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockroom.session import ensure_checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+_BLOCK_BITS = 21  # three steps of 21 bits cover every id above 0
 
 
 def gapless_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, partitions: int | None = None) -> DataFrame:
@@ -49,6 +50,31 @@ def gapless_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, partition
     )
 
 
+def ranked_ids(df: DataFrame, id_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = 1..n in ascending order of ``id_col``, a whole number that no two rows share.
+
+    Unlike :func:`gapless_ids` this stores nothing, so a query that reads only
+    keys runs in one go. Rows are numbered within blocks of 2**21 ids, blocks
+    are added up within groups of 2**21 blocks, and groups over all: no task
+    sorts more than about two million rows of any of them. Where a block lies
+    depends on the id alone, so a task that is run again numbers its rows alike.
+    """
+    block = F.shiftright(F.col(id_col).cast("long"), _BLOCK_BITS)
+    blocks = df.groupBy(block.alias("_block")).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_group", F.shiftright("_block", _BLOCK_BITS))
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    groups = blocks.groupBy("_group").agg(F.sum("_n").alias("_n")).select(
+        "_group", earlier(Window.orderBy("_group")).alias("_groups_before"))
+    before = blocks.withColumn("_blocks_before", earlier(Window.partitionBy("_group").orderBy("_block"))).join(
+        groups, "_group").select("_block", (F.col("_groups_before") + F.col("_blocks_before")).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_block").orderBy(id_col))
+    return (df.withColumn("_block", block).withColumn("_place", inside).join(before, "_block")
+            .select(*df.columns, (F.col("_before") + F.col("_place")).cast("long").alias(out_col)))
+
+
 def dense_keys(df: DataFrame, key_cols: Sequence[str], key_col: str) -> DataFrame:
     """Add ``key_col`` = dense rank (from 1) of the distinct ``key_cols`` values."""
     numbered = gapless_ids(df.select(*key_cols).distinct(), key_cols, key_col)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockroom.context import DEFAULT_AS_OF, OPEN_END
 from stockroom.functions.columns import EMAIL_PATTERN, PHONE_CHARS_PATTERN, date_key, is_blank, padded_code, strip, utc_date
-from stockroom.functions.keys import gapless_ids
+from stockroom.functions.keys import ranked_ids
 
 # First and last day of the calendar, whatever the data.
 CALENDAR = (dt.date(2020, 1, 1), dt.date(2030, 12, 31))
@@ -40,9 +40,8 @@ def _validity(df: DataFrame) -> DataFrame:
 
 
 def _numbered(df: DataFrame, id_col: str, row_col: str, key_col: str) -> DataFrame:
-    """Row id 1..n by (id, load_date); with one row per id this is also the dense rank of the id."""
-    out = gapless_ids(df, [id_col, "load_date"], row_col)
-    return out.withColumn(key_col, F.col(row_col))
+    """Row id 1..n by id; with one row per id, as Silver has, this is also the dense rank of the id."""
+    return ranked_ids(df, id_col, row_col).withColumn(key_col, F.col(row_col))
 
 
 def category_name(c: str | Column) -> Column:

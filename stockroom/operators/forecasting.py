@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stockroom.context import DEFAULT_AS_OF
 from stockroom.functions.columns import strip
+from stockroom.session import stored
 
 SPIKE_THRESHOLD = 0.20
 RECALIBRATE_BELOW = 0.70
@@ -131,11 +132,17 @@ def forecast_demand(lines: DataFrame, silver_products: DataFrame, as_of: dt.date
     and index over the summed series of the category, divided by the number
     of products in the category ('CATEGORY'). Forecasts are floored at 0.
     """
-    lines = lines.filter(F.col("month") <= F.lit(add_months(as_of, 0)))
+    return _forecast(stored(monthly_quantity(lines)), silver_products, as_of, horizon, history_start,
+                     min_history_months, season_years)
+
+
+def _forecast(monthly: DataFrame, silver_products: DataFrame, as_of: dt.date, horizon: int, history_start: dt.date,
+              min_history_months: int = 12, season_years: int = 3) -> DataFrame:
+    """:func:`forecast_demand` from monthly quantities, which it reads several times."""
     end = add_months(as_of, 0)
     season_start = add_months(as_of, -(12 * season_years - 1))
     grid_start = min(history_start, season_start)
-    monthly = monthly_quantity(lines)
+    monthly = monthly.filter(F.col("month") <= F.lit(end))
     sold = monthly.groupBy("product_id").agg(F.min("month").alias("first_month"))
     grid = zero_filled(monthly, grid_start, end, keys=sold.select("product_id"))
 
@@ -193,10 +200,11 @@ def forecast_accuracy(lines: DataFrame, silver_products: DataFrame, backtest_as_
     accuracy = max(0, 1 − Σ|forecast − actual| / Σ actual) over the horizon,
     NULL when nothing sold; a product below ``threshold`` is flagged.
     """
-    fc = forecast_demand(lines, silver_products, backtest_as_of, horizon, history_start)
+    monthly = stored(monthly_quantity(lines))
+    fc = _forecast(monthly, silver_products, backtest_as_of, horizon, history_start)
     first = add_months(backtest_as_of, 1)
     last = add_months(backtest_as_of, horizon)
-    actual = monthly_quantity(lines.filter(F.col("month").between(F.lit(first), F.lit(last))))
+    actual = monthly.filter(F.col("month").between(F.lit(first), F.lit(last)))
     joined = fc.join(actual.select("product_id", F.col("month").alias("forecast_month"), "quantity"),
                      ["product_id", "forecast_month"], "left")
     act = F.coalesce(F.col("quantity"), F.lit(0))
@@ -209,13 +217,18 @@ def forecast_accuracy(lines: DataFrame, silver_products: DataFrame, backtest_as_
                       F.coalesce(acc < F.lit(threshold), F.lit(False)).alias("recalibrate"))
 
 
-def region_shares(lines: DataFrame, silver_customers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Share of each product's quantity bought by each customer region between two months."""
+def regional_quantity(lines: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """Σ quantity per (product_id, region, month), customers without a region as UNKNOWN."""
     region = F.coalesce(F.nullif(F.upper(strip("region")), F.lit("")), F.lit("UNKNOWN"))
     customers = silver_customers.select("customer_id", region.alias("region"))
-    per = (lines.filter(F.col("month").between(F.lit(start), F.lit(end)))
-           .join(customers, "customer_id", "left")
-           .withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
+    return (lines.join(customers, "customer_id", "left")
+            .groupBy("product_id", F.coalesce("region", F.lit("UNKNOWN")).alias("region"), "month")
+            .agg(F.sum("quantity_ordered").cast("long").alias("quantity_ordered")))
+
+
+def region_shares(regional: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Share of each product's quantity bought by each customer region between two months."""
+    per = (regional.filter(F.col("month").between(F.lit(start), F.lit(end)))
            .groupBy("product_id", "region").agg(F.sum("quantity_ordered").alias("_q")))
     total = F.sum("_q").over(Window.partitionBy("product_id"))
     return per.select("product_id", "region", F.when(total != 0, F.col("_q") / total).alias("share"))
@@ -230,23 +243,21 @@ def forecast_summary(lines: DataFrame, silver_products: DataFrame, silver_custom
     product's history; the regional backtest compares the same split of the
     backtest forecast with what each region then bought.
     """
-    fc = forecast_demand(lines, silver_products, as_of, horizon, history_start)
-    shares = region_shares(lines, silver_customers, history_start, add_months(as_of, 0))
+    regional = stored(regional_quantity(lines, silver_customers))
+    monthly = stored(monthly_quantity(regional))
+    fc = _forecast(monthly, silver_products, as_of, horizon, history_start)
+    shares = region_shares(regional, history_start, add_months(as_of, 0))
     predicted = fc.join(shares, "product_id").groupBy("product_id", "region").agg(
         F.avg(F.col("forecast_quantity") * F.col("share")).alias("mean_predicted_demand"))
 
-    bt = forecast_demand(lines, silver_products, backtest_as_of, horizon, history_start)
-    bt_shares = region_shares(lines, silver_customers, history_start, add_months(backtest_as_of, 0))
+    bt = _forecast(monthly, silver_products, backtest_as_of, horizon, history_start)
+    bt_shares = region_shares(regional, history_start, add_months(backtest_as_of, 0))
     first, last = add_months(backtest_as_of, 1), add_months(backtest_as_of, horizon)
-    region = F.coalesce(F.nullif(F.upper(strip("region")), F.lit("")), F.lit("UNKNOWN"))
-    actual = (lines.filter(F.col("month").between(F.lit(first), F.lit(last)))
-              .join(silver_customers.select("customer_id", region.alias("region")), "customer_id", "left")
-              .withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
-              .groupBy("product_id", "region", F.col("month").alias("forecast_month"))
-              .agg(F.sum("quantity_ordered").alias("_actual")))
-    regional = bt.join(bt_shares, "product_id").select(
+    actual = regional.filter(F.col("month").between(F.lit(first), F.lit(last))).select(
+        "product_id", "region", F.col("month").alias("forecast_month"), F.col("quantity_ordered").alias("_actual"))
+    expected = bt.join(bt_shares, "product_id").select(
         "product_id", "region", "forecast_month", (F.col("forecast_quantity") * F.col("share")).alias("_fc"))
-    scored = regional.join(actual, ["product_id", "region", "forecast_month"], "left").groupBy(
+    scored = expected.join(actual, ["product_id", "region", "forecast_month"], "left").groupBy(
         "product_id", "region").agg(
         F.sum(F.abs(F.col("_fc") - F.coalesce("_actual", F.lit(0)))).alias("_err"),
         F.sum(F.coalesce("_actual", F.lit(0))).alias("_act"))

@@ -170,28 +170,27 @@ def violation_records(flagged: DataFrame, table: str, key_cols: Sequence[str]) -
     )
 
 
-def keep_latest(df: DataFrame, table: str, keys: Sequence[str], record_key: Sequence[str],
-                tie_breakers: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def keep_latest(df: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys``: latest coalesce(update, load), then latest load, then ``tie_breakers`` high.
 
-    Returns (survivors, error rows). Every copy of a repeated key is logged as a
-    uniqueness violation, survivor included. The survivor is picked by a
-    ``max_by`` aggregate, which combines partially before the shuffle, so a key
-    holding a large share of the rows does not overload one task.
+    The survivor is picked by a ``max_by`` aggregate, which combines partially
+    before the shuffle, so a key holding a large share of the rows does not
+    overload one task.
     """
-    columns = df.columns
     order = F.struct(
         F.coalesce(F.col("update_timestamp"), F.col("load_timestamp")).alias("_o1"),
         F.col("load_timestamp").alias("_o2"),
         *[F.col(c).alias(f"_o{i + 3}") for i, c in enumerate(tie_breakers)],
     )
-    survivors = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in columns]
-    )
+    return df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), order).alias("_row")).select("_row.*")
+
+
+def repeat_records(df: DataFrame, table: str, keys: Sequence[str], record_key: Sequence[str]) -> DataFrame:
+    """Error-log rows for every copy of a repeated key, the one that :func:`keep_latest` keeps included."""
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
     copies = df.join(repeated, list(keys), "left_semi")
     key_value = record_identifier(list(keys)) if len(keys) > 1 else text(keys[0])
-    errors = copies.select(
+    return copies.select(
         F.lit(table).alias("source_table"),
         F.lit("unique").alias("validation_rule"),
         F.lit(RULE_CLASSES["unique"][0]).alias("error_type"),
@@ -201,4 +200,3 @@ def keep_latest(df: DataFrame, table: str, keys: Sequence[str], record_key: Sequ
         record_identifier(record_key).alias("record_identifier"),
         F.lit("OPEN").alias("resolution_status"),
     )
-    return survivors, errors

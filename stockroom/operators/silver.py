@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,19 @@ from stockroom.context import DEFAULT_AS_OF
 from stockroom.functions.columns import digits_only, strip, title_case, utc_date
 from stockroom.operators import rules as R
 from stockroom.schemas import LOAD_ORDER, SILVER_KEYS
+from stockroom.session import stored
 
 
 @dataclass
 class SilverResult:
+    """The valid rows of an entity, and the errors of its other rows, which are planned only when asked for."""
+
     valid: DataFrame
-    errors: DataFrame
+    plan_errors: Callable[[], DataFrame]
+
+    @cached_property
+    def errors(self) -> DataFrame:
+        return self.plan_errors()
 
 
 def _dates(df: DataFrame) -> DataFrame:
@@ -154,11 +162,16 @@ def build_silver(entity: str, raw: DataFrame, parents: Mapping[str, DataFrame],
     """Validate (rules in order, first failure drops the row), de-duplicate and standardize one entity."""
     record_key = SILVER_KEYS[entity]
     flagged = R.apply_rules(with_parent_flags(entity, raw, parents), entity_rules(entity, as_of))
-    errors = R.violation_records(flagged, entity, record_key)
     survivors = flagged.filter(F.col("_violation").isNull()).select(*raw.columns)
+    checked: list[tuple[DataFrame, Sequence[str]]] = []
     for keys, ties in DEDUPE.get(entity, [([record_key[0]], [])]):
-        survivors, dup_errors = R.keep_latest(survivors, entity, keys, record_key, ties)
-        errors = errors.unionByName(dup_errors)
+        checked.append((survivors, keys))
+        survivors = R.keep_latest(survivors, keys, ties)
+
+    def errors() -> DataFrame:
+        repeats = [R.repeat_records(rows, entity, keys, record_key) for rows, keys in checked]
+        return reduce(DataFrame.unionByName, repeats, R.violation_records(flagged, entity, record_key))
+
     return SilverResult(standardized(entity, survivors), errors)
 
 
@@ -177,6 +190,14 @@ def row_violations(entity: str, raw: DataFrame, parents: Mapping[str, DataFrame]
     return R.apply_rules(with_parent_flags(entity, raw, parents), entity_rules(entity, as_of))
 
 
+def stored_keys(entity: str, result: SilverResult) -> DataFrame:
+    """A ``materialize`` hook for reports on errors only: what other entities look up in this one, stored once."""
+    columns = {c for looked_up in PARENTS.values() for c, parent in looked_up if parent == entity}
+    if not columns:
+        return result.valid
+    return stored(result.valid.select(*columns, *(["order_date"] if entity == "customer_orders" else [])))
+
+
 class SilverLayer:
     """Builds each Silver entity on demand from a raw-table accessor.
 
@@ -197,7 +218,7 @@ class SilverLayer:
         if entity not in self._results:
             res = self._build(entity)
             if self.materialize is not None:
-                res = SilverResult(self.materialize(entity, res), res.errors)
+                res = SilverResult(self.materialize(entity, res), res.plan_errors)
             self._results[entity] = res
         return self._results[entity]
 

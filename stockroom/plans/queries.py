@@ -15,7 +15,7 @@ from stockroom.functions.columns import mask_email, mask_name
 from stockroom.operators import dimensions as D
 from stockroom.operators import quality as QA
 from stockroom.operators import reports as RP
-from stockroom.operators.silver import PARENTS, row_violations
+from stockroom.operators.silver import PARENTS, row_violations, stored_keys
 from stockroom.plans.pipeline import Pipeline
 from stockroom.schemas import LOAD_ORDER
 from stockroom.sources.raw import read_landed
@@ -25,6 +25,11 @@ def _p(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline(spark, source_dir)
 
 
+def _errors_only(spark: SparkSession, source_dir: str) -> Pipeline:
+    """A pipeline for reports that read no Silver rows but only what the rules rejected."""
+    return Pipeline(spark, source_dir, silver_hook=stored_keys)
+
+
 # Silver ---------------------------------------------------------------------------------------------------------
 
 
@@ -53,7 +58,7 @@ silver_purchase_orders = silver_entity("purchase_orders")
 
 def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Silver rule violation of all twelve entities."""
-    return _p(spark, source_dir).silver.errors()
+    return _errors_only(spark, source_dir).silver.errors()
 
 
 # Gold -----------------------------------------------------------------------------------------------------------
@@ -85,7 +90,11 @@ product_performance = gold_table("product_performance")
 warehouse_utilization = gold_table("warehouse_utilization")
 customer_behavior = gold_table("customer_behavior")
 supplier_performance = gold_table("supplier_performance")
-error_summary = gold_table("error_summary")
+
+
+def error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors per day, table, type and severity."""
+    return _errors_only(spark, source_dir)["error_summary"]
 
 
 def stock_movement_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -611,7 +620,7 @@ def row_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _p(spark, source_dir)
+    p = _errors_only(spark, source_dir)
     return QA.quality_dashboard(p.silver.errors(), QA.raw_row_counts({t: p.raw[t] for t in LOAD_ORDER}))
 
 

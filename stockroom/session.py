@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WORKSPACE_CONF = "spark.stockroom.workspace"
@@ -52,6 +52,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` worked out once and kept in the checkpoint folder, for plans that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for the tables one job writes.
 

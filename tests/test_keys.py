@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stockroom.functions.keys import dense_keys, gapless_ids
+from stockroom.functions.keys import dense_keys, gapless_ids, ranked_ids
 
 
 def test_gapless_ids_in_order_with_hot_key(spark):
@@ -66,3 +66,12 @@ def test_next_after_matches_brute_force(spark):
     for rid, k, ts, _ in rows:
         later = [t for _, k2, t, ok in rows if k2 == k and ok and t > ts]
         assert got[rid] == (min(later) if later else None), rid
+
+
+def test_ranked_ids_over_sparse_and_very_large_ids(spark):
+    # Ids in one block, in neighbouring blocks, in far groups of blocks, and below zero.
+    ids = [*range(1, 40), 2**21 - 1, 2**21, 2**21 + 5, 2**42 - 1, 2**42, 2**42 + 2**21, 2**62, 2**63 - 1, -1, -(2**50)]
+    df = spark.createDataFrame([(i, str(i)) for i in reversed(ids)], "id long, name string").repartition(5)
+    got = {r.id: (r.n, r.name) for r in ranked_ids(df, "id", "n").collect()}
+    assert got == {i: (k, str(i)) for k, i in enumerate(sorted(ids), 1)}
+    assert ranked_ids(df.limit(0), "id", "n").count() == 0

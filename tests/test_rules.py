@@ -55,10 +55,9 @@ def test_keep_latest_and_duplicate_errors(spark):
         (3, "a", T0, None),  # exact copy
     ]
     df = spark.createDataFrame(rows, "id bigint, v string, load_timestamp timestamp, update_timestamp timestamp")
-    kept, errors = R.keep_latest(df, "t", ["id"], ["id"])
-    got = {r.id: r.v for r in kept.collect()}
+    got = {r.id: r.v for r in R.keep_latest(df, ["id"]).collect()}
     assert got == {1: "new", 2: "only", 3: "a"}
-    errs = errors.collect()
+    errs = R.repeat_records(df, "t", ["id"], ["id"]).collect()
     assert sorted(r.error_value for r in errs) == ["1", "1", "3", "3"]
     assert {r.error_type for r in errs} == {"UNIQUENESS_VIOLATION"}
 
