@@ -15,6 +15,7 @@ from stockroom.plans import jobs
 from stockroom.schemas import LOAD_ORDER
 from stockroom.sources import buckets
 from stockroom.sources.buckets import read_stored
+from stockroom.sources.raw import write_table
 from stockroom.streaming.ingest import upsert_batch
 
 
@@ -122,3 +123,11 @@ def test_a_full_refresh_audits_every_table_once_a_run(spark, small_dir, tmp_path
             assert row.records_rejected == row.records_read - row.records_written
     assert sum(k[0] == "SILVER" for k in runs[0]) == len(LOAD_ORDER)
     assert any(os.scandir(f"{out}/gold/daily_order_summary")) and "month=202401" in os.listdir(f"{out}/gold/daily_order_summary")
+
+
+def test_partitioned_tables_get_one_file_for_a_small_folder(spark, tmp_path):
+    rows = spark.range(2000).select("id", (F.col("id") % 20).alias("day")).repartition(16)
+    path = tmp_path / "by_day"
+    assert write_table(rows, str(path), partition_by=["day"]) == 2000
+    assert len(list(path.glob("day=*/*.parquet"))) == 20
+    assert spark.read.parquet(str(path)).select("id").distinct().count() == 2000
