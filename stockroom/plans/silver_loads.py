@@ -63,7 +63,7 @@ def merge_deliveries(spark: SparkSession, path: str, entity: str, rows: DataFram
             seen, F.count_if(inserted).alias("inserted"), F.count_if(~inserted & ~same).alias("updated"),
             F.count_if(inserted & F.col("_now._waited")).alias("recovered")).select("_now.row.*")
 
-    plan_merge(spark, path, rows, keys, merge).write()
+    plan_merge(spark, path, rows, keys, merge, only_written=True).write()
     return tuple(int(seen.get[c] or 0) for c in ("inserted", "updated", "recovered"))
 
 

@@ -54,12 +54,15 @@ class BucketMerge:
 
 
 def plan_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-               merge: Callable[[DataFrame, DataFrame], DataFrame], first_buckets: int = FIRST_BUCKETS) -> BucketMerge:
+               merge: Callable[[DataFrame, DataFrame], DataFrame], first_buckets: int = FIRST_BUCKETS,
+               only_written: bool = False) -> BucketMerge:
     """Merge ``batch`` into the touched buckets of the table at ``path``, which need not exist yet.
 
     ``merge`` gets the stored rows of those buckets and the batch, and returns
     their new rows; it must not drop all rows of a bucket. The result is pinned
-    by a checkpoint, so that writing never reads the files it replaces.
+    by a checkpoint, so that writing never reads the files it replaces. A new
+    table replaces none: callers that do nothing but write the result, from a
+    batch that is stored already, save that copy with ``only_written``.
     """
     ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(path) if table_exists(spark, path) else None
@@ -80,5 +83,7 @@ def plan_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
         # One number per bucket at most; as a filter on the folder names it keeps the others from being read.
         touched = [r[0] for r in batch.select(key_bucket(keys, buckets)).distinct().collect()]
         held = stored.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = merge(held, batch).withColumn(BUCKET, key_bucket(keys, wanted)).checkpoint(eager=True)
+    merged = merge(held, batch).withColumn(BUCKET, key_bucket(keys, wanted))
+    if stored is not None or not only_written:
+        merged = merged.checkpoint(eager=True)
     return BucketMerge(path, held, merged, whole)

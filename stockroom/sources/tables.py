@@ -63,7 +63,7 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
             obs, F.sum(F.when(F.col("_matched"), 1).otherwise(0)).alias("updated"), F.count(F.lit(1)).alias("incoming"))
         return merge_upsert(stored, flagged.drop("_matched").select(*batch.columns), keys)
 
-    plan_merge(spark, path, source, keys, merge).write()
+    plan_merge(spark, path, source, keys, merge, only_written=True).write()
     updated, incoming = int(obs.get.get("updated") or 0), int(obs.get.get("incoming") or 0)
     return {"rows_inserted": incoming - updated, "rows_updated": updated,
             "rows_after": spark.read.parquet(path).count()}

@@ -16,6 +16,7 @@ from stockroom.schemas import LOAD_ORDER
 from stockroom.sources import buckets
 from stockroom.sources.buckets import read_stored
 from stockroom.sources.raw import write_table
+from stockroom.sources.tables import upsert
 from stockroom.streaming.ingest import upsert_batch
 
 
@@ -131,3 +132,15 @@ def test_partitioned_tables_get_one_file_for_a_small_folder(spark, tmp_path):
     assert write_table(rows, str(path), partition_by=["day"]) == 2000
     assert len(list(path.glob("day=*/*.parquet"))) == 20
     assert spark.read.parquet(str(path)).select("id").distinct().count() == 2000
+
+
+def test_a_new_table_is_written_without_a_second_copy(spark, tmp_path, monkeypatch):
+    rows = spark.range(100).withColumn("v", F.lit("new"))
+    kept = []
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, eager=True: kept.append(df) or checkpoint(df, eager))
+    path = str(tmp_path / "t")
+    assert upsert(spark, path, rows, ["id"]) == {"rows_inserted": 100, "rows_updated": 0, "rows_after": 100}
+    assert len(kept) == 1  # the batch
+    assert upsert(spark, path, rows, ["id"]) == {"rows_inserted": 0, "rows_updated": 100, "rows_after": 100}
+    assert len(kept) == 3  # the batch, and the new content of the buckets that it replaces
