@@ -67,3 +67,25 @@ def test_with_presence_does_not_multiply_rows(spark):
     parent = spark.createDataFrame([(10,), (10,), (11,)], "pid bigint")
     out = R.with_presence(child, "pid", parent, "pid", "_has").orderBy("id").collect()
     assert [(r.id, r._has) for r in out] == [(1, True), (2, False), (3, False)]
+
+
+def test_copies_of_a_repeated_key_are_counted_not_looked_up(spark):
+    n = 2 * R.COPIES_AT_ONCE + 1
+    df = spark.range(n).selectExpr("1L AS id").union(spark.range(2, 5)).union(spark.sql("SELECT CAST(NULL AS BIGINT) FROM range(2)"))
+    errors = R.repeat_records(df, "t", ["id"], ["id"])
+    assert [tuple(r) for r in errors.groupBy("record_identifier").count().collect()] == [("1", n)]
+    assert "Join" not in errors._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_spread_lookup_deals_rows_without_a_key_over_all_tasks(spark):
+    child = spark.range(1000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN id END AS pid")
+    parent = spark.range(1, 500).selectExpr("id AS pid").union(spark.range(1, 500))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = R.with_presence(child, "pid", parent, "pid", "_has", spread=True).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.id: r._has for r in rows} == {i: i % 2 == 0 and 0 < i < 500 for i in range(1000)} and len(rows) == 1000
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len({r.task for r in rows if r.pid is None}) == tasks
