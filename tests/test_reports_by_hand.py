@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import EMAIL_PATTERN
-from stockroom.operators import audit, costs, dimensions, privacy, reports, statistics
+from stockroom.operators import audit, costs, dimensions, privacy, reports, statistics, summaries
 from stockroom.plans import jobs, queries
 from stockroom.schemas import LOAD_ORDER
 
@@ -106,3 +106,17 @@ def test_audit_and_error_log_cover_every_table(spark, small_dir):
     assert read == {t: spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in LOAD_ORDER}
     logged = queries.error_events(spark, small_dir).groupBy("source_table").count().collect()
     assert {r["source_table"]: r["count"] for r in logged} == {t: n for t, n in rejected.items() if n}
+
+
+def test_discounted_sales_count_the_lines_of_an_order_once_and_in_one_task(spark):
+    lines = spark.createDataFrame([(1, 7, None, 60), (1, 7, 1, 30), (2, 7, 1, 20), (2, 8, 1, 1), (3, 7, 1, 1)],
+                                  "order_id long, product_id long, warehouse_id long, quantity_ordered int")
+    orders = spark.createDataFrame([(1, 5, dt.date(2024, 3, 1)), (2, 5, dt.date(2024, 3, 31))],
+                                   "order_id long, customer_id long, order_date date")
+    products = spark.createDataFrame([(7, Decimal("2.00")), (8, None)], "product_id long, list_price decimal(10,2)")
+    made = summaries.monthly_sales_discounted(lines, orders, products)
+    assert sorted(tuple(r) for r in made.collect()) == [
+        (202403, 7, 1, 5, 110, Decimal("220.00"), Decimal("11.00"), Decimal("209.00"), 2, Decimal("104.50")),
+        (202403, 8, 1, 5, 1, Decimal("10.00"), Decimal("0.00"), Decimal("10.00"), 1, Decimal("10.00"))]
+    # Orders are dealt by their id over all tasks, and adaptive execution leaves those as they are.
+    assert "REPARTITION_BY_NUM" in made._jdf.queryExecution().executedPlan().toString()
