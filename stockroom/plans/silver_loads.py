@@ -24,7 +24,7 @@ from stockroom.operators import rules as R
 from stockroom.operators.silver import DEDUPE, PARENTS, entity_rules, standardized, with_parent_flags
 from stockroom.schemas import LOAD_ORDER, SILVER_KEYS
 from stockroom.session import ensure_checkpoint_dir
-from stockroom.sources.buckets import plan_merge, read_stored, table_exists
+from stockroom.sources.buckets import buckets_for, plan_merge, read_stored, table_exists
 from stockroom.sources.raw import read_table, write_table
 from stockroom.sources.tables import read_or_empty
 
@@ -63,7 +63,7 @@ def merge_deliveries(spark: SparkSession, path: str, entity: str, rows: DataFram
             seen, F.count_if(inserted).alias("inserted"), F.count_if(~inserted & ~same).alias("updated"),
             F.count_if(inserted & F.col("_now._waited")).alias("recovered")).select("_now.row.*")
 
-    plan_merge(spark, path, rows, keys, merge, only_written=True).write()
+    plan_merge(spark, path, rows, keys, merge, buckets_for(rows.count()), only_written=True, in_place=True).write()
     return tuple(int(seen.get[c] or 0) for c in ("inserted", "updated", "recovered"))
 
 
@@ -89,7 +89,10 @@ def load_silver(spark: SparkSession, landed: Mapping[str, DataFrame], out_dir: s
         rows = new.withColumn("_waited", F.lit(False))
         if entity in PARENTS and number > 1:
             rows = rows.unionByName(read_table(spark, waiting[1]).withColumn("_waited", F.lit(True)))
-        checked = R.apply_rules(with_parent_flags(entity, rows, silver), entity_rules(entity, ctx.as_of)).checkpoint(eager=True)
+        # Stored by column, as the steps below read it several times and most of them need few of its columns.
+        flagged = R.apply_rules(with_parent_flags(entity, rows, silver), entity_rules(entity, ctx.as_of))
+        write_table(flagged, f"{out_dir}/checked/{entity}")
+        checked = read_table(spark, f"{out_dir}/checked/{entity}")
         passed = checked.filter(F.col("_violation").isNull()).withColumns({
             "changed_at": F.coalesce("update_timestamp", "load_timestamp"), "landed_at": F.col("load_timestamp")})
         valid = standardized(entity, passed, carry=[*DELIVERY, "_waited"])

@@ -27,6 +27,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def buckets_for(rows: int) -> int:
+    """Number of buckets for a table of so many rows."""
+    buckets = FIRST_BUCKETS
+    while rows > BUCKET_ROWS * buckets:
+        buckets *= 2
+    return buckets
+
+
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """Number of the bucket that a row's key falls in."""
     return (F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)) + buckets).cast("int")
@@ -55,14 +63,16 @@ class BucketMerge:
 
 def plan_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                merge: Callable[[DataFrame, DataFrame], DataFrame], first_buckets: int = FIRST_BUCKETS,
-               only_written: bool = False) -> BucketMerge:
+               only_written: bool = False, in_place: bool = False) -> BucketMerge:
     """Merge ``batch`` into the touched buckets of the table at ``path``, which need not exist yet.
 
     ``merge`` gets the stored rows of those buckets and the batch, and returns
     their new rows; it must not drop all rows of a bucket. The result is pinned
     by a checkpoint, so that writing never reads the files it replaces. A new
     table replaces none: callers that do nothing but write the result, from a
-    batch that is stored already, save that copy with ``only_written``.
+    batch that is stored already, save that copy with ``only_written``. With
+    ``in_place`` they save it too where the table keeps its number of buckets:
+    new bucket folders take the place of the old ones only when all tasks are done.
     """
     ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(path) if table_exists(spark, path) else None
@@ -76,7 +86,7 @@ def plan_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
             wanted *= 2
     whole = buckets != wanted or stored is None
     if stored is None:
-        held = spark.createDataFrame([], batch.schema)
+        held = batch.limit(0)  # known to be empty before the merge runs, so joins with it fall away
     elif whole:
         held = stored.drop(BUCKET)
     else:
@@ -84,6 +94,6 @@ def plan_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
         touched = [r[0] for r in batch.select(key_bucket(keys, buckets)).distinct().collect()]
         held = stored.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = merge(held, batch).withColumn(BUCKET, key_bucket(keys, wanted))
-    if stored is not None or not only_written:
+    if not (only_written and (stored is None or (in_place and not whole))):
         merged = merged.checkpoint(eager=True)
     return BucketMerge(path, held, merged, whole)

@@ -16,7 +16,7 @@ from stockroom.schemas import LOAD_ORDER
 from stockroom.sources import buckets
 from stockroom.sources.buckets import read_stored
 from stockroom.sources.raw import write_table
-from stockroom.sources.tables import upsert
+from stockroom.sources.tables import merge_upsert, upsert
 from stockroom.streaming.ingest import upsert_batch
 
 
@@ -144,3 +144,19 @@ def test_a_new_table_is_written_without_a_second_copy(spark, tmp_path, monkeypat
     assert len(kept) == 1  # the batch
     assert upsert(spark, path, rows, ["id"]) == {"rows_inserted": 0, "rows_updated": 100, "rows_after": 100}
     assert len(kept) == 3  # the batch, and the new content of the buckets that it replaces
+
+
+def test_buckets_replaced_in_place_need_no_second_copy(spark, tmp_path, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, eager=True: kept.append(df) or checkpoint(df, eager))
+    path = str(tmp_path / "t")
+    for start, v in ((0, "old"), (50, "new")):
+        rows = spark.range(start, start + 100).withColumn("v", F.lit(v))
+        buckets.plan_merge(spark, path, rows, ["id"], lambda stored, new: merge_upsert(stored, new, ["id"]),
+                           only_written=True, in_place=True).write()
+    assert not kept
+    assert sorted((r.id, r.v) for r in read_stored(spark, path).collect()) == [(i, "old" if i < 50 else "new") for i in range(150)]
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    assert [buckets.buckets_for(n) for n in (0, 160, 161, 321)] == [16, 16, 32, 64]
